@@ -79,9 +79,8 @@ def oversample(pages: DataFrame, seed: int = 42, label: str = "category") -> Dat
     ).repartition("page_id", "__chunk")
     start = F.col("__chunk") * COPY_CHUNK
     stop = F.least(start + COPY_CHUNK, F.col("__copies")) - 1
-    return chunks.select(
-        "page_id", label, F.explode(F.sequence(start, stop)).cast("int").alias("copy")
-    )
+    copies = chunks.select("page_id", label, F.explode(F.sequence(start, stop)).alias("copy"))
+    return copies.select("page_id", label, F.col("copy").cast("int"))
 
 
 def stratified_folds(pages: DataFrame, k: int = 5, seed: int = 42, label: str = "category") -> DataFrame:
