@@ -80,3 +80,60 @@ def upserted_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def upsert_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled corpus after merging the feed."""
     return upserted_pages(spark, data_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the change-data jobs.
+# ---------------------------------------------------------------------------
+
+WINNING_CORRECTIONS_SQL = """
+WITH p AS (SELECT DISTINCT page_id, category FROM court_pages),
+     v AS (SELECT c.* FROM label_corrections c
+           WHERE c.page_id IN (SELECT page_id FROM p) AND c.category IN (0, 1, 2, 3, 4)),
+     r AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY corrected_at DESC, correction_id DESC) AS k FROM v)
+SELECT r.page_id, p.category AS old_category, r.category AS new_category, r.corrected_at, r.correction_id,
+       lower(trim(r.reviewer)) AS reviewer
+FROM r JOIN p USING (page_id) WHERE k = 1
+"""
+
+CORRECTION_FLOWS_SQL = f"""
+SELECT old_category, new_category, count(*) AS n_pages,
+       coalesce(old_category = new_category, false) AS unchanged
+FROM ({WINNING_CORRECTIONS_SQL}) GROUP BY ALL
+"""
+
+_VALID_FEED = """
+SELECT DISTINCT feed_id, page_id, lower(trim(op)) AS op, body, category, extracted_at, received_at FROM page_feed
+WHERE lower(trim(op)) = 'delete' OR (lower(trim(op)) = 'upsert' AND body IS NOT NULL)
+"""
+
+PAGE_STATE_SQL = f"""
+WITH v AS ({_VALID_FEED}),
+     r AS (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY received_at DESC, feed_id DESC) AS k,
+                  count(*) OVER (PARTITION BY page_id) AS n FROM v)
+SELECT page_id, op, body, category, received_at, feed_id, n AS n_deliveries FROM r WHERE k = 1
+"""
+
+UPSERT_PAGES_SQL = f"""
+WITH s AS ({PAGE_STATE_SQL}), c AS (SELECT DISTINCT page_id, body, category FROM court_pages)
+SELECT c.page_id, c.body, c.category, 'corpus' AS source, NULL::TIMESTAMP AS updated_at
+FROM c WHERE c.page_id NOT IN (SELECT page_id FROM s)
+UNION ALL
+SELECT page_id, body, category, 'feed', received_at FROM s WHERE op = 'upsert'
+"""
+
+ARRIVAL_LAG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM page_feed),
+     l AS (SELECT received_at::DATE AS day, extracted_at,
+                  epoch_us(received_at) / 1e6 - epoch_us(extracted_at) / 1e6 AS lag FROM d)
+SELECT day, count(*) AS n_deliveries, count(*) FILTER (WHERE extracted_at IS NULL) AS n_no_scan_time,
+       count(*) FILTER (WHERE lag > 86400) AS n_late, avg(lag) AS mean_lag_s,
+       quantile_cont(lag, 0.5) AS median_lag_s, max(lag) AS max_lag_s
+FROM l GROUP BY day ORDER BY day
+"""
+
+CLASS_COUNTS_SQL = f"""
+SELECT date_trunc('day', extracted_at) AS window_start, date_trunc('day', extracted_at) + INTERVAL 1 DAY AS window_end,
+       category, count(*) AS n_deliveries
+FROM ({_VALID_FEED}) WHERE op = 'upsert' AND extracted_at IS NOT NULL GROUP BY ALL
+"""

@@ -277,3 +277,139 @@ def cleaning_preview(spark: SparkSession, data_dir: str, n_chars: int = 280) ->
         F.when(raw_null, None).otherwise(F.substring("text", 1, n_chars)).alias("head"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what some reports return. Tables are
+# views named after the page tables; tests compare the reports with these.
+# ---------------------------------------------------------------------------
+
+_WS = r"\t-\r\x{1c}-\x{1f}\x{85}\p{Z}"
+
+LABEL_COUNTS_SQL = """
+SELECT category, count(*) AS n_rows FROM court_pages
+WHERE category IS NOT NULL GROUP BY category ORDER BY category
+"""
+
+VALID_PAGES_SQL = """
+SELECT DISTINCT page_id, category, body FROM court_pages
+WHERE category IN (SELECT category FROM page_categories)
+"""
+
+DROP_UNLABELLED_SQL = """
+SELECT DISTINCT page_id, category, body FROM court_pages
+WHERE category IS NOT NULL AND category <> -1
+"""
+
+LABEL_NAMES_SQL = """
+SELECT p.page_id, p.category,
+       coalesce(c.name, 'Classe ' || p.category::VARCHAR) AS category_name,
+       coalesce(c.plain_name, 'Classe ' || p.category::VARCHAR) AS plain_name
+FROM (SELECT DISTINCT page_id, category FROM court_pages) p
+LEFT JOIN page_categories c USING (category)
+"""
+
+CLASS_DISTRIBUTION_SQL = """
+WITH v AS (SELECT DISTINCT page_id, category FROM court_pages
+           WHERE category IN (SELECT category FROM page_categories)),
+     n AS (SELECT category, count(*) AS n_pages FROM v GROUP BY category)
+SELECT c.category, c.name, c.position, n.n_pages,
+       round_even(100.0 * n.n_pages / (SELECT count(*) FROM v), 2) AS pct
+FROM page_categories c LEFT JOIN n USING (category) ORDER BY c.position
+"""
+
+CLASS_IMBALANCE_SQL = """
+WITH v AS (SELECT DISTINCT page_id, category FROM court_pages
+           WHERE category IN (SELECT category FROM page_categories)),
+     n AS (SELECT c.name, c.position, count(*) AS n_pages FROM v JOIN page_categories c USING (category)
+           GROUP BY c.name, c.position)
+SELECT (SELECT coalesce(sum(n_pages), 0) FROM n)::BIGINT AS total,
+       (SELECT name FROM n ORDER BY n_pages DESC, position LIMIT 1) AS largest_name,
+       (SELECT n_pages FROM n ORDER BY n_pages DESC, position LIMIT 1) AS largest_count,
+       (SELECT name FROM n ORDER BY n_pages, position LIMIT 1) AS smallest_name,
+       (SELECT n_pages FROM n ORDER BY n_pages, position LIMIT 1) AS smallest_count,
+       round_even((SELECT max(n_pages) FROM n) / (SELECT min(n_pages) FROM n), 2) AS ratio
+"""
+
+DUPLICATE_COUNT_SQL = """
+SELECT 'train' AS split, count(*) AS n_rows, count(DISTINCT body) + max(CASE WHEN body IS NULL THEN 1 ELSE 0 END) AS n_distinct,
+       count(*) - count(DISTINCT body) - max(CASE WHEN body IS NULL THEN 1 ELSE 0 END) AS n_duplicates,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT page_id, body, category FROM court_pages)) AS n_repeated_rows
+FROM court_pages
+UNION ALL
+SELECT 'test', count(*), count(DISTINCT body) + max(CASE WHEN body IS NULL THEN 1 ELSE 0 END),
+       count(*) - count(DISTINCT body) - max(CASE WHEN body IS NULL THEN 1 ELSE 0 END),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT page_id, body FROM unlabelled_pages))
+FROM unlabelled_pages
+"""
+
+NULL_COUNTS_SQL = f"""
+SELECT 'train' AS split, 'page_id' AS column_name, count(*) FILTER (WHERE page_id IS NULL) AS n_null, 0 AS n_blank FROM court_pages
+UNION ALL SELECT 'train', 'body', count(*) FILTER (WHERE body IS NULL),
+       count(*) FILTER (WHERE regexp_full_match(body, '[{_WS}]*')) FROM court_pages
+UNION ALL SELECT 'train', 'category', count(*) FILTER (WHERE category IS NULL), 0 FROM court_pages
+UNION ALL SELECT 'test', 'page_id', count(*) FILTER (WHERE page_id IS NULL), 0 FROM unlabelled_pages
+UNION ALL SELECT 'test', 'body', count(*) FILTER (WHERE body IS NULL),
+       count(*) FILTER (WHERE regexp_full_match(body, '[{_WS}]*')) FROM unlabelled_pages
+"""
+
+LENGTH_METRICS_SQL = f"""
+SELECT DISTINCT page_id, length(body)::BIGINT AS num_chars,
+       len(regexp_extract_all(body, '[^{_WS}]+'))::BIGINT AS num_words,
+       len(regexp_extract_all(body, '[.!?]+'))::BIGINT AS num_sentences
+FROM court_pages
+"""
+
+NOISE_METRICS_SQL = f"""
+SELECT DISTINCT page_id,
+  CASE WHEN coalesce(length(body), 0) = 0 THEN 0.0 ELSE
+    len(regexp_extract_all(body, '[^\\p{{L}}\\p{{N}}_{_WS}.,;:!?()''"°%/-]')) / length(body) END AS special_ratio,
+  CASE WHEN coalesce(length(body), 0) = 0 THEN 0.0 ELSE
+    len(regexp_extract_all(body, '\\p{{Nd}}')) / length(body) END AS digit_ratio,
+  CASE WHEN coalesce(length(body), 0) = 0 THEN 0.0 ELSE
+    len(regexp_extract_all(body, '[A-ZÁÉÍÓÚÂÊÎÔÛÃÕÀÈÌÒÙÇ]')) / length(body) END AS upper_ratio
+FROM court_pages
+"""
+
+LENGTH_BY_CLASS_SQL = f"""
+WITH v AS (SELECT DISTINCT page_id, category, body FROM court_pages
+           WHERE category IN (SELECT category FROM page_categories)),
+     m AS (SELECT category, avg(length(body)) AS c, avg(len(regexp_extract_all(body, '[^{_WS}]+'))) AS w,
+                  avg(len(regexp_extract_all(body, '[.!?]+'))) AS s FROM v GROUP BY category)
+SELECT k.category, k.name, round_even(m.c, 1) AS mean_chars, round_even(m.w, 1) AS mean_words,
+       round_even(m.s, 1) AS mean_sentences
+FROM page_categories k LEFT JOIN m USING (category) ORDER BY k.position
+"""
+
+DESCRIBE_LENGTHS_SQL = f"""
+WITH v AS (SELECT DISTINCT page_id, body FROM court_pages
+           WHERE category IN (SELECT category FROM page_categories)),
+     l AS (SELECT 'num_chars' AS metric, length(body)::DOUBLE AS x FROM v
+           UNION ALL SELECT 'num_words', len(regexp_extract_all(body, '[^{_WS}]+'))::DOUBLE FROM v
+           UNION ALL SELECT 'num_sentences', len(regexp_extract_all(body, '[.!?]+'))::DOUBLE FROM v)
+SELECT metric, count(x) AS n, round_even(avg(x), 1) AS mean, round_even(stddev_samp(x), 1) AS std,
+       round_even(min(x), 1) AS min, round_even(quantile_cont(x, 0.25), 1) AS p25,
+       round_even(quantile_cont(x, 0.5), 1) AS median, round_even(quantile_cont(x, 0.75), 1) AS p75,
+       round_even(max(x), 1) AS max
+FROM l WHERE x IS NOT NULL GROUP BY metric
+"""
+
+LENGTH_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT DISTINCT page_id, body FROM court_pages
+           WHERE category IN (SELECT category FROM page_categories)),
+     x AS (SELECT len(regexp_extract_all(body, '[^{_WS}]+'))::DOUBLE AS x FROM v WHERE body IS NOT NULL),
+     s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+                  CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
+                  avg(x) AS mean, quantile_cont(x, 0.5) AS median FROM x),
+     b AS (SELECT least(floor((x - lo) / ((hi - lo) / 50)), 49)::INT AS bin, count(*) AS n FROM x, s GROUP BY 1)
+SELECT g.bin::INT AS bin, lo + g.bin * (hi - lo) / 50 AS lower, lo + (g.bin + 1) * (hi - lo) / 50 AS upper,
+       coalesce(b.n, 0) AS n_pages, mean, median
+FROM s, range(50) g(bin) LEFT JOIN b ON b.bin = g.bin
+"""
+
+UPPERCASE_WORDS_SQL = """
+SELECT DISTINCT page_id,
+  len(list_filter(regexp_extract_all(body, '\\p{L}+'), lambda w: regexp_full_match(w, '\\p{Lu}{2,}')))::BIGINT AS upper_words,
+  len(regexp_extract_all(body, '\\p{L}+'))::BIGINT AS words
+FROM court_pages
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +131,7 @@ def f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_classifiers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
-                               models=M.MODELS) -> DataFrame:
+                               models=M.MODELS, parallelism: int = 4) -> DataFrame:
     """Per-fold macro and weighted F1 of each model type, with mean and spread.
 
     Vocabulary, IDF, class weights and model are fitted inside each training
@@ -138,13 +139,18 @@ def cross_validate_classifiers(spark: SparkSession, data_dir: str, k: int = 5, s
     """
     folded = _folded_training(spark, data_dir, k, seed, "cross_validation")
     sizes = {r["fold"]: r["n"] for r in folded.groupBy("fold").agg(F.count("*").alias("n")).collect()}
-    results = []
-    for model in models:
-        for fold in range(k):
-            fitted = M.fit(folded.where(F.col("fold") != fold), model, seed)
-            scored = M.predict(fitted, folded.where(F.col("fold") == fold))
-            table = {r["label"]: r["f1"] for r in M.f1_table(M.confusion(scored, spark)).collect()}
-            results.append((model, fold, int(sizes.get(fold, 0)), float(table["macro"] or 0.0), float(table["weighted"] or 0.0)))
+
+    def evaluate(task):
+        model, fold = task
+        fitted = M.fit(folded.where(F.col("fold") != fold), model, seed)
+        scored = M.predict(fitted, folded.where(F.col("fold") == fold))
+        table = {r["label"]: r["f1"] for r in M.f1_table(M.confusion(scored, spark)).collect()}
+        return (model, fold, int(sizes.get(fold, 0)), float(table["macro"] or 0.0), float(table["weighted"] or 0.0))
+
+    # Fits are independent Spark jobs; submitting a few at once keeps the
+    # cluster busy while each small fit waits on its driver-side steps.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(evaluate, [(m, f) for m in models for f in range(k)]))
     df = spark.createDataFrame(results, "model string, fold int, n_rows bigint, macro_f1 double, weighted_f1 double")
     from pyspark.sql import Window
 

@@ -203,21 +203,26 @@ def class_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFr
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Windows still held in the aggregation state of a stopped query."""
-    try:
-        state = spark.read.format("statestore").option("operatorId", 1).load(checkpoint)
-    except Exception:
-        return None
-    cols = state.schema["key"].dataType.names
-    value = state.schema["value"].dataType.names
-    if "w" not in cols or "category" not in cols:
-        return None
-    count_field = [v for v in value if "count" in v.lower()] or value
-    return state.select(
-        F.col("key.w").alias("w"),
-        F.col("key.category").alias("category"),
-        F.col(f"value.{count_field[0]}").cast("bigint").alias("n_deliveries"),
-    )
+    """Windows still held in the aggregation state of a stopped query.
+
+    Read with Spark's state data source: the windowed aggregation is the
+    stateful operator whose key holds the category.
+    """
+    for operator in range(4):
+        try:
+            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+        except Exception:
+            continue
+        key = state.schema["key"].dataType
+        if "category" not in key.names:
+            continue
+        window = [f.name for f in key.fields if f.name != "category"][0]
+        return state.select(
+            F.col(f"key.{window}").alias("w"),
+            F.col("key.category").alias("category"),
+            F.col("value.count").cast("bigint").alias("n_deliveries"),
+        )
+    return None
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
