@@ -117,8 +117,9 @@ def rank_within(
     offsets = counts.withColumn("__pl_off", F.coalesce(F.sum("__pl_n").over(w), F.lit(0))).drop(
         "__pl_n"
     )
-    # One row per (group, partition): bounded by partitions x groups.
-    joined = join_small(numbered, offsets, [*group, part], "inner")
+    # One row per (group, partition); adaptive execution broadcasts it at run
+    # time when it is small, without re-running the numbering to count it.
+    joined = numbered.join(offsets, [*group, part], "inner")
     return joined.withColumn(out, (F.col("__pl_off") + F.col(local)).cast("bigint")).drop(
         part, local, "__pl_off"
     )

@@ -157,7 +157,9 @@ def bag_of_words(df: DataFrame, tokens: str, min_df: int = 2, max_df: float = 0.
     tf = page_term_counts(df, tokens)
     n_pages = df.select("page_id").distinct().count()
     vocab = document_frequency(tf).where((F.col("df") >= min_df) & (F.col("df") <= max_df * n_pages))
-    return join_small(tf, vocab, "term").select("page_id", "term", "tf", "df")
+    # The vocabulary grows with the corpus: a shuffle join, which adaptive
+    # execution turns into a broadcast at run time when it proves small.
+    return tf.join(vocab, "term").select("page_id", "term", "tf", "df")
 
 
 def idf_table(train_tf: DataFrame, n_pages: int) -> DataFrame:
@@ -171,7 +173,7 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame, key: Sequence[str] = ("page_id"
     """Join term counts with idf (terms outside the vocabulary drop out) and
     L2-normalize tf x idf within each page; a zero norm gives 0.0."""
     key = list(key)
-    joined = join_small(tf, idf.select("term", "idf"), "term").withColumn("__x", F.col("tf") * F.col("idf"))
+    joined = tf.join(idf.select("term", "idf"), "term").withColumn("__x", F.col("tf") * F.col("idf"))
     norms = joined.groupBy(*key).agg(F.sqrt(F.sum(F.col("__x") * F.col("__x"))).alias("__norm"))
     return (
         joined.join(norms, key)
@@ -187,6 +189,7 @@ def mean_weight_by_class(weights: DataFrame, pages: DataFrame, k: int, label: st
     per = weights.groupBy(label, "term").agg(
         F.sum("weight").alias("__sum"), F.count("*").cast("bigint").alias("n_docs")
     )
-    means = join_small(per, sizes, label).withColumn("mean_weight", F.col("__sum") / F.col("__pages"))
+    # One row per class on the right: bounded by the label domain.
+    means = per.join(F.broadcast(sizes), label).withColumn("mean_weight", F.col("__sum") / F.col("__pages"))
     ranked = top_n_by(means, [label], k, freq="mean_weight")
     return ranked.select(label, "rank", "term", "mean_weight", "n_docs")

@@ -11,8 +11,14 @@ from pagelens.sources import tables as S
 
 
 def valid_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled pages (exact repeats once) whose label is declared, -1 kept."""
-    return L.filter_valid_labels(S.labelled_pages(spark, data_dir), S.label_domain(spark, data_dir))
+    """Labelled pages (exact repeats once) whose label is declared, -1 kept.
+
+    Rows equal in page_id are copies, so the label filter runs before the
+    dedupe: it reaches the Parquet scan as a pushed ``IN`` filter and the
+    dedupe shuffles only valid pages.
+    """
+    raw = S.read_table(spark, data_dir, "court_pages")
+    return S.distinct_pages(L.filter_valid_labels(raw, S.label_domain(spark, data_dir)))
 
 
 def consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +36,19 @@ def training_rows(spark: SparkSession, data_dir: str, min_words: int = 1) -> Dat
     page_id wins), fully cleaned text with at least ``min_words`` tokens."""
     from pagelens.operators.duplicates import first_per_text
 
-    pages = L.keep_classes(S.labelled_pages(spark, data_dir))
-    unique = first_per_text(pages)
+    pages = L.keep_classes(S.read_table(spark, data_dir, "court_pages"))
+    unique = first_per_text(S.distinct_pages(pages))
     cleaned = X.with_full_clean(unique, "body", "body_full")
     return cleaned.where(F.coalesce(X.count_tokens("body_full"), F.lit(0)) >= min_words).select(
         "page_id", "category", "body_full"
     )
+
+
+def stored_training_rows(spark: SparkSession, data_dir: str, job: str, min_words: int = 1) -> DataFrame:
+    """:func:`training_rows` written once under the shared folder and read
+    back, for jobs that use the cleaned training text several times."""
+    import os
+
+    from pagelens.session import materialize, run_dir
+
+    return materialize(training_rows(spark, data_dir, min_words), os.path.join(run_dir(spark, job), "training"))

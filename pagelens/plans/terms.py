@@ -10,7 +10,7 @@ from pagelens.functions import text as X
 from pagelens.operators import features as FT
 from pagelens.operators import terms as TM
 from pagelens.operators.common import join_small
-from pagelens.plans.inputs import consolidated, training_rows, valid_pages
+from pagelens.plans.inputs import consolidated, stored_training_rows, training_rows, valid_pages
 from pagelens.sources import tables as S
 
 
@@ -89,18 +89,18 @@ def approx_top_terms(spark: SparkSession, data_dir: str, n: int = 20, phi: float
     return TM.approx_top_terms(cons, "body_completa", n, phi, eps)
 
 
-def _train_tokens(spark, data_dir) -> DataFrame:
-    rows = training_rows(spark, data_dir)
+def _train_tokens(spark, data_dir, job: str | None = None) -> DataFrame:
+    rows = stored_training_rows(spark, data_dir, job) if job else training_rows(spark, data_dir)
     return rows.select("page_id", "category", X.whitespace_tokens("body_full").alias("tokens"))
 
 
 def bag_of_words(spark: SparkSession, data_dir: str, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
     """Sparse term counts of training pages within document-frequency limits."""
-    return TM.bag_of_words(_train_tokens(spark, data_dir), "tokens", min_df, max_df)
+    return TM.bag_of_words(_train_tokens(spark, data_dir, "bag_of_words"), "tokens", min_df, max_df)
 
 
 def _tfidf_parts(spark, data_dir):
-    train = _train_tokens(spark, data_dir)
+    train = _train_tokens(spark, data_dir, "tfidf")
     n_pages = train.count()
     train_tf = TM.page_term_counts(train, "tokens", key=("page_id", "category"))
     idf = TM.idf_table(train_tf, n_pages)

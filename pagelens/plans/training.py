@@ -13,7 +13,7 @@ from pagelens.operators import duplicates as D
 from pagelens.operators import labels as L
 from pagelens.operators import models as M
 from pagelens.operators import sampling as SM
-from pagelens.plans.inputs import training_rows, valid_pages
+from pagelens.plans.inputs import stored_training_rows, training_rows, valid_pages
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
 
@@ -83,17 +83,17 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersample(spark: SparkSession, data_dir: str, seed: int = 42, cap: int | None = None) -> DataFrame:
     """Training pages with large classes cut to a seeded-hash cap."""
-    return SM.undersample(training_rows(spark, data_dir), seed, cap)
+    return SM.undersample(stored_training_rows(spark, data_dir, "undersample"), seed, cap)
 
 
 def oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Training pages copied until every class matches the largest."""
-    return SM.oversample(training_rows(spark, data_dir), seed)
+    return SM.oversample(stored_training_rows(spark, data_dir, "oversample"), seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """A stratified fold number for every training page."""
-    return SM.stratified_folds(training_rows(spark, data_dir), k, seed)
+    return SM.stratified_folds(stored_training_rows(spark, data_dir, "folds"), k, seed)
 
 
 def word2vec_embeddings(spark: SparkSession, data_dir: str, size: int = 100, min_count: int = 5,
@@ -108,7 +108,7 @@ def word2vec_embeddings(spark: SparkSession, data_dir: str, size: int = 100, min
 def _folded_training(spark: SparkSession, data_dir: str, k: int, seed: int, job: str) -> DataFrame:
     """Training rows with their fold, written once so that every fit reads
     cleaned text instead of re-cleaning it."""
-    rows = training_rows(spark, data_dir)
+    rows = stored_training_rows(spark, data_dir, job)
     folds = SM.stratified_folds(rows, k, seed).select("page_id", "fold")
     return materialize(rows.join(folds, "page_id"), os.path.join(run_dir(spark, job), "folded"))
 
