@@ -124,3 +124,13 @@ def tfidf_terms_by_class(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     train, train_tf, idf = _tfidf_parts(spark, data_dir)
     weights = TM.tfidf_weights(train_tf, idf, key=("page_id", "category"))
     return TM.mean_weight_by_class(weights, train.select("page_id", "category"), k).orderBy("category", "rank")
+
+
+def smote_oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Synthetic TF-IDF rows that grow each small class to the largest one,
+    interpolated between each page and its same-class neighbour."""
+    from pagelens.operators.smote import smote
+
+    train, train_tf, idf = _tfidf_parts(spark, data_dir)
+    weights = TM.tfidf_weights(train_tf, idf, key=("page_id", "category")).select("page_id", "term", "weight")
+    return smote(weights, train.select("page_id", "category"), seed)

@@ -125,3 +125,20 @@ def test_heavy_hitters_exact_within_bounds(spark, sf001):
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     names = {r.term for r in got}
     assert all(t in names for t, c in top if c > 0.005 * total)
+
+
+def test_smote_fills_classes_and_interpolates(spark):
+    from pagelens.operators.smote import smote
+
+    # Made-up sparse vectors: class 0 has 2 pages, class 1 has 5.
+    pages = spark.createDataFrame([(1, 0), (2, 0)] + [(i, 1) for i in range(10, 15)], "page_id long, category long")
+    w = [(1, "a", 1.0), (2, "b", 1.0)] + [(i, "c", 0.5) for i in range(10, 15)]
+    weights = spark.createDataFrame(w, "page_id long, term string, weight double")
+    rows = smote(weights, pages, seed=3).collect()
+    synth = {r.synthetic_id for r in rows}
+    assert len(synth) == 3 and all(r.category == 0 for r in rows)
+    vec = {(1, "a"): 1.0, (2, "b"): 1.0}
+    for r in rows:
+        expected = (1 - r.u) * vec.get((r.page_id, r.term), 0.0) + r.u * vec.get((r.neighbour_id, r.term), 0.0)
+        assert r.weight == pytest.approx(expected)
+        assert r.page_id != r.neighbour_id and 0 <= r.u < 1
