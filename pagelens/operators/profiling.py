@@ -162,13 +162,24 @@ def describe(long: DataFrame, group: Sequence[str], digits: int | None = 1) -> D
     )
 
 
-def value_counts(long: DataFrame, group: Sequence[str]) -> DataFrame:
-    """``(group..., value, c)``: how many times each non-null value occurs."""
-    return (
+def value_counts(long: DataFrame, group: Sequence[str], reuse: bool = False) -> DataFrame:
+    """``(group..., value, c)``: how many times each non-null value occurs.
+
+    With ``reuse``, the table is checkpointed (written to the session's
+    checkpoint folder): reports read it several times, and it is small (one
+    row per distinct value), while its input may be expensive to recompute.
+    """
+    counts = (
         long.where(F.col("value").isNotNull())
         .groupBy(*group, "value")
         .agg(F.count("*").alias("c"))
     )
+    if reuse:
+        from pagelens.session import shared_dir
+
+        shared_dir(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    return counts
 
 
 def box_stats(long: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -180,7 +191,7 @@ def box_stats(long: DataFrame, group: Sequence[str]) -> DataFrame:
     reused exchange.
     """
     group = list(group)
-    vc = value_counts(long, group)
+    vc = value_counts(long, group, reuse=True)
     quart = vc.groupBy(*group).agg(
         F.sum("c").alias("n"), F.percentile("value", [0.25, 0.5, 0.75], F.col("c")).alias("q")
     )
@@ -236,7 +247,7 @@ def histogram(
         # statistics can be joined back by key.
         out = histogram(long.withColumn("__all", F.lit(0)), ["__all"], bins, clip_quantile)
         return out.drop("__all")
-    vc = value_counts(long, group)
+    vc = value_counts(long, group, reuse=True)
     stats_aggs = [
         F.min("value").alias("__min"),
         F.max("value").alias("__max"),

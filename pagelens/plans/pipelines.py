@@ -27,8 +27,6 @@ from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
 from pagelens.sources.files import read_pages
 
-LEVELS = {"basica": "basic", "completa": "full"}
-
 
 # ---------------------------------------------------------------------------
 # Ingest
@@ -147,11 +145,11 @@ def profile_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def parse_levels(levels: Sequence[str]) -> list[str]:
     """Lower-case cleaning level names, rejecting unknown ones before any
     data is read."""
+    from pagelens.operators.cleaning import parse_level
+
     parsed = []
     for level in levels:
-        name = str(level).strip().lower()
-        if name not in LEVELS:
-            raise ValueError(f"unknown cleaning level {level!r}; expected one of {sorted(LEVELS)}")
+        name = parse_level(level)
         if name not in parsed:
             parsed.append(name)
     return parsed

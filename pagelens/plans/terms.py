@@ -85,7 +85,14 @@ def ngrams_by_class(spark: SparkSession, data_dir: str, n: int = 2, k: int = 10)
 
 def approx_top_terms(spark: SparkSession, data_dir: str, n: int = 20, phi: float = 0.005, eps: float = 0.001) -> DataFrame:
     """Heavy-hitter tokens of fully cleaned text, found in bounded memory."""
+    import os
+
+    from pagelens.session import materialize, run_dir
+
+    # Three passes read the cleaned text (total, candidates, exact counts):
+    # clean once and read the written text.
     cons = consolidated(spark, data_dir).select("body_completa")
+    cons = materialize(cons, os.path.join(run_dir(spark, "approx_top_terms"), "text"))
     return TM.approx_top_terms(cons, "body_completa", n, phi, eps)
 
 

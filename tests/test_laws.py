@@ -142,3 +142,26 @@ def test_smote_fills_classes_and_interpolates(spark):
         expected = (1 - r.u) * vec.get((r.page_id, r.term), 0.0) + r.u * vec.get((r.neighbour_id, r.term), 0.0)
         assert r.weight == pytest.approx(expected)
         assert r.page_id != r.neighbour_id and 0 <= r.u < 1
+
+
+def test_classifier_beats_majority_on_holdout(spark, sf001):
+    matrix = training.confusion_matrix(spark, sf001).collect()
+    assert len(matrix) == 25
+    support = Counter()
+    for r in matrix:
+        support[r.true_category] += r.n_pages
+    n = sum(support.values())
+    report = {r.label: r for r in M.f1_table(spark.createDataFrame(matrix)).collect()}
+    top, top_n = max(support.items(), key=lambda kv: (kv[1], -kv[0]))
+    p = top_n / n
+    present = [c for c, s in support.items() if s > 0]
+    baseline = (2 * p / (1 + p)) / len(present)
+    assert report["macro"].f1 > baseline
+    assert all(0 <= report[k].f1 <= 1 for k in report)
+
+
+def test_word_vectors_laws(spark, sf001):
+    rows = training.word2vec_embeddings(spark, sf001).collect()
+    assert rows and all(len(r.vector) == 100 and all(math.isfinite(x) for x in r.vector) for r in rows)
+    assert all(any(x != 0 for x in r.vector) for r in rows)
+    assert len({tuple(r.vector) for r in rows}) > 1
