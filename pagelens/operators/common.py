@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Largest table the operators broadcast or turn into a literal list. Anything
 # bigger is joined with a shuffle instead.
@@ -72,57 +71,31 @@ def rank_within(
 
     ``row_number().over(partitionBy(group))`` sorts a whole group in a single
     task, which fails when one group holds a large share of the rows. Instead
-    the rows are range-partitioned on (group, order), so a big group spreads
-    over many partitions; each partition numbers its rows locally in a
-    vectorized pass, and the offset of each (group, partition) is the number of
-    rows of that group in earlier partitions, taken from a small count table
-    (partitions x groups rows). ``order`` must make the order total.
+    the rows are range-partitioned and sorted on (group, order), so a big group
+    spreads over many partitions. Within a partition the rows of a group are
+    contiguous, so ``monotonically_increasing_id`` (partition index in the
+    high bits, row position in the low bits) numbers them locally; the offset
+    of each (group, partition) is the number of rows of that group in earlier
+    partitions, taken from a count table of partitions x groups rows. ``order``
+    must make the order total.
     """
     group, order = list(group), list(order)
     keys = group + order
-    part = "__pl_part"
-    local = "__pl_local"
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = df.repartitionByRange(int(parts), *keys).sortWithinPartitions(*keys)
-
-    in_schema = ranged.schema
-    out_schema = T.StructType(
-        list(in_schema.fields)
-        + [T.StructField(part, T.IntegerType()), T.StructField(local, T.LongType())]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    numbered = ranged.withColumn("__pl_id", F.monotonically_increasing_id()).withColumn(
+        "__pl_part", F.shiftright("__pl_id", 33)
     )
-
-    def number(batches):
-        import pandas as pd
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        seen: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys_frame = pdf[group].astype(object).where(pdf[group].notna(), None)
-            key_tuples = pd.Series(list(map(tuple, keys_frame.itertuples(index=False, name=None))), index=pdf.index)
-            within = key_tuples.groupby(key_tuples, sort=False, dropna=False).cumcount()
-            base = key_tuples.map(lambda k: seen.get(k, 0))
-            pdf[part] = pid
-            pdf[local] = (within + base + 1).astype("int64")
-            counts = key_tuples.value_counts(sort=False, dropna=False)
-            for k, c in counts.items():
-                seen[k] = seen.get(k, 0) + int(c)
-            yield pdf
-
-    numbered = ranged.mapInPandas(number, out_schema)
-    counts = numbered.groupBy(*group, part).agg(F.count("*").alias("__pl_n"))
-    w = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__pl_off", F.coalesce(F.sum("__pl_n").over(w), F.lit(0))).drop(
-        "__pl_n"
+    counts = numbered.groupBy(*group, "__pl_part").agg(
+        F.count("*").alias("__pl_n"), F.min("__pl_id").alias("__pl_first")
     )
+    w = Window.partitionBy(*group).orderBy("__pl_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__pl_off", F.coalesce(F.sum("__pl_n").over(w), F.lit(0))).drop("__pl_n")
     # One row per (group, partition); adaptive execution broadcasts it at run
-    # time when it is small, without re-running the numbering to count it.
-    joined = numbered.join(offsets, [*group, part], "inner")
-    return joined.withColumn(out, (F.col("__pl_off") + F.col(local)).cast("bigint")).drop(
-        part, local, "__pl_off"
-    )
+    # time when it is small.
+    joined = numbered.join(offsets, [*group, "__pl_part"], "inner")
+    rank = F.col("__pl_off") + (F.col("__pl_id") - F.col("__pl_first")) + 1
+    return joined.withColumn(out, rank.cast("bigint")).drop("__pl_id", "__pl_part", "__pl_first", "__pl_off")
 
 
 def scalar(df: DataFrame) -> Column:
