@@ -139,29 +139,30 @@ def describe(long: DataFrame, group: Sequence[str], digits: int | None = 1) -> D
     Null values are skipped; doubles are rounded half to even when ``digits``
     is given.
     """
+    group = list(group)
     vals = long.where(F.col("value").isNotNull())
-    agg = vals.groupBy(*group).agg(
-        F.count("value").alias("n"),
+    moments = vals.groupBy(*group).agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
         F.max("value").alias("max"),
     )
+    quarts = exact_quantiles(value_counts(long, group), group, {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    agg = quarts.join(moments, group) if group else _one_row_join(quarts, moments)
     r = (lambda c: round_half_even(c, digits)) if digits is not None else (lambda c: c)
     return agg.select(
         *group,
         F.col("n").cast("bigint"),
-        r(F.col("mean")).alias("mean"),
-        r(F.col("std")).alias("std"),
-        r(F.col("min")).alias("min"),
-        r(F.col("q")[0]).alias("p25"),
-        r(F.col("q")[1]).alias("median"),
-        r(F.col("q")[2]).alias("p75"),
-        r(F.col("max")).alias("max"),
+        *[r(F.col(c)).alias(c) for c in ("mean", "std", "min", "p25", "median", "p75", "max")],
     )
 
 
+def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join two one-row tables side by side through a constant key."""
+    key = "__one"
+    return left.withColumn(key, F.lit(0)).join(right.withColumn(key, F.lit(0)), key).drop(key)
+
+
 def value_counts(long: DataFrame, group: Sequence[str], reuse: bool = False) -> DataFrame:
     """``(group..., value, c)``: how many times each non-null value occurs.
 
@@ -185,23 +186,14 @@ def value_counts(long: DataFrame, group: Sequence[str], reuse: bool = False) ->
 def box_stats(long: DataFrame, group: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR and outlier counts per group.
 
-    Works on the distinct-value table: quartiles come from ``percentile`` with
-    frequencies, then the per-group fences (one row per group) are broadcast
-    back to compute the whiskers. The value table feeds both steps through one
-    reused exchange.
+    Works on the distinct-value table: quartiles come from
+    :func:`exact_quantiles` (no group is gathered into one task), then the
+    per-group fences (one row per group) are broadcast back to compute the
+    whiskers.
     """
     group = list(group)
     vc = value_counts(long, group, reuse=True)
-    quart = vc.groupBy(*group).agg(
-        F.sum("c").alias("n"), F.percentile("value", [0.25, 0.5, 0.75], F.col("c")).alias("q")
-    )
-    quart = quart.select(
-        *group,
-        "n",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-    ).withColumns(
+    quart = exact_quantiles(vc, group, {"q1": 0.25, "median": 0.5, "q3": 0.75}).withColumns(
         {
             "__lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")),
             "__hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")),
@@ -443,18 +435,20 @@ def token_reduction(df: DataFrame, raw: str, levels: dict[str, str], group: Sequ
 def quantile_coverage(df: DataFrame, group: Sequence[str], count_col: str, budget: int) -> DataFrame:
     """Exact p50/p75/p95 and max of a token count per group, and how many
     pages exceed ``budget`` tokens."""
+    group = list(group)
     agg = df.groupBy(*group).agg(
         F.count("*").alias("n_pages"),
-        F.percentile(count_col, [0.5, 0.75, 0.95]).alias("q"),
         F.max(count_col).alias("max_tokens"),
         F.count_if(F.col(count_col) > budget).alias("n_over"),
     )
-    return agg.select(
+    vc = df.groupBy(*group, F.col(count_col).cast("double").alias("value")).agg(F.count("*").alias("c"))
+    quants = exact_quantiles(vc, group, {"p50": 0.5, "p75": 0.75, "p95": 0.95}).drop("n")
+    return agg.join(quants, group).select(
         *group,
         F.col("n_pages").cast("bigint"),
-        F.col("q")[0].alias("p50"),
-        F.col("q")[1].alias("p75"),
-        F.col("q")[2].alias("p95"),
+        "p50",
+        "p75",
+        "p95",
         F.col("max_tokens").cast("bigint"),
         F.col("n_over").cast("bigint"),
         (F.col("n_over") / F.col("n_pages")).alias("share_over"),
@@ -488,3 +482,58 @@ __all__ = [
     "grouped_means",
     "join_small",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Exact quantiles without gathering a group into one task
+# ---------------------------------------------------------------------------
+
+
+def exact_quantiles(vc: DataFrame, group: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
+    """Exact quantiles with linear interpolation from ``(group..., value, c)``.
+
+    ``percentile`` keeps every distinct value of a group in one aggregation
+    buffer, so a large group of distinct doubles lands in one task. Here the
+    value table is range-partitioned on (group, value), so a large group
+    spreads over many partitions; running counts inside each partition plus
+    the counts of earlier partitions (a table of partitions x groups rows)
+    give every value its rank interval, and the order statistics at
+    floor/ceil((n - 1) q) are picked with conditional minima in one grouped,
+    partial aggregation. Returns ``(group..., n, <name>...)``.
+    """
+    group = list(group)
+    if not group:
+        out = exact_quantiles(vc.withColumn("__all", F.lit(0)), ["__all"], quantiles)
+        return out.drop("__all")
+    from pyspark.sql import Window
+
+    parts = int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = vc.repartitionByRange(parts, *group, "value").withColumn("__pid", F.spark_partition_id())
+    local = Window.partitionBy("__pid", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("__before", F.coalesce(F.sum("c").over(local), F.lit(0)))
+    per_part = ranged.groupBy("__pid", *group).agg(F.sum("c").alias("__tot"))
+    earlier = Window.partitionBy(*group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = Window.partitionBy(*group)
+    offsets = per_part.select(
+        "__pid", *group,
+        F.coalesce(F.sum("__tot").over(earlier), F.lit(0)).alias("__off"),
+        F.sum("__tot").over(totals).alias("n"),
+    )
+    # One row per (partition, group).
+    ranked = ranged.join(F.broadcast(offsets), ["__pid", *group])
+    ranked = ranked.withColumn("__lo", F.col("__off") + F.col("__before")).withColumn(
+        "__hi", F.col("__lo") + F.col("c")
+    )
+    aggs = [F.first("n").alias("n")]
+    for name, q in quantiles.items():
+        pos = (F.col("n") - 1) * F.lit(q)
+        for side, k in (("a", F.floor(pos)), ("b", F.ceil(pos))):
+            hit = (F.col("__lo") <= k) & (k < F.col("__hi"))
+            aggs.append(F.min(F.when(hit, F.col("value"))).alias(f"__{name}_{side}"))
+        aggs.append(F.first(pos - F.floor(pos)).alias(f"__{name}_f"))
+    picked = ranked.groupBy(*group).agg(*aggs)
+    cols = [*group, F.col("n").cast("bigint").alias("n")]
+    for name in quantiles:
+        a, b, f = (F.col(f"__{name}_{x}") for x in ("a", "b", "f"))
+        cols.append((a + (b - a) * f).alias(name))
+    return picked.select(*cols)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.operators.common import join_small, rank_within, seeded_hash
+from pagelens.operators.common import rank_within, seeded_hash
 
 # Copies of one page generated per task before redistribution in oversample.
 COPY_CHUNK = 1_000
@@ -36,7 +36,9 @@ def with_weights(pages: DataFrame, label: str = "category", out: str = "weight")
     """Attach the balanced weight of each page's class (one row per class is
     broadcast)."""
     w = class_weights(pages, label).select(label, F.col("weight").alias(out))
-    return join_small(pages, w, label)
+    # One row per class: broadcast without counting, which would re-run the
+    # pages' lineage.
+    return pages.join(F.broadcast(w), label)
 
 
 def ranked_by_hash(pages: DataFrame, seed: int, label: str = "category") -> DataFrame:
@@ -67,7 +69,7 @@ def oversample(pages: DataFrame, seed: int = 42, label: str = "category") -> Dat
     """
     sizes = class_sizes(pages, label)
     m = sizes.select(F.max("n_pages")).scalar()
-    ranked = join_small(ranked_by_hash(pages.select("page_id", label), seed, label), sizes, label)
+    ranked = ranked_by_hash(pages.select("page_id", label), seed, label).join(F.broadcast(sizes), label)
     base = F.floor(m / F.col("n_pages"))
     extra = F.when(F.col("rank") <= m % F.col("n_pages"), 1).otherwise(0)
     counted = ranked.withColumn("__copies", (base + extra).cast("bigint")).where(F.col("__copies") > 0)

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagelens.functions import text as X
-from pagelens.operators.common import join_small
 
 
 def term_counts(

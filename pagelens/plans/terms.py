@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pagelens.functions import text as X
 from pagelens.operators import features as FT
 from pagelens.operators import terms as TM
-from pagelens.operators.common import join_small
 from pagelens.plans.inputs import consolidated, stored_training_rows, training_rows, valid_pages
 from pagelens.sources import tables as S
 
@@ -50,7 +49,8 @@ def top_terms_by_class(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
     top = TM.top_n_by(counts, ["category"], n)
     sizes = pages.groupBy("category").agg(F.count("*").cast("bigint").alias("n_pages"))
     domain = S.label_domain(spark, data_dir).select("category", "name", "position")
-    out = join_small(join_small(top, sizes, "category"), domain, "category")
+    # Both sides hold one row per declared class.
+    out = top.join(F.broadcast(sizes), "category").join(F.broadcast(domain), "category")
     return out.select("category", "name", "n_pages", "rank", "term", "freq").orderBy("category", "rank")
 
 

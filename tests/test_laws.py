@@ -165,3 +165,20 @@ def test_word_vectors_laws(spark, sf001):
     assert rows and all(len(r.vector) == 100 and all(math.isfinite(x) for x in r.vector) for r in rows)
     assert all(any(x != 0 for x in r.vector) for r in rows)
     assert len({tuple(r.vector) for r in rows}) > 1
+
+
+def test_exact_quantiles_match_numpy(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    # Made-up values: one large group, one small, one single-valued; repeats included.
+    data = [("big", float(v)) for v in rng.integers(0, 500, 3000)] + [("small", float(v)) for v in rng.random(7)]
+    data += [("one", 4.0)]
+    long = spark.createDataFrame(data, "g string, value double")
+    qs = {"a": 0.25, "b": 0.5, "c": 0.9, "d": 0.99}
+    got = {r.g: r for r in PR.exact_quantiles(PR.value_counts(long, ["g"]), ["g"], qs).collect()}
+    for g in ("big", "small", "one"):
+        vals = [v for k, v in data if k == g]
+        assert got[g].n == len(vals)
+        for name, q in qs.items():
+            assert got[g][name] == pytest.approx(float(np.percentile(vals, q * 100)))
