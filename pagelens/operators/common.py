@@ -106,3 +106,16 @@ def scalar(df: DataFrame) -> Column:
 def one_row(spark: SparkSession, columns: dict[str, Column]) -> DataFrame:
     """A one-row table of scalar subqueries, without any cross join."""
     return spark.range(1).select(*[c.alias(n) for n, c in columns.items()])
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """The same rows and columns, behind a barrier to filter pushdown.
+
+    A filter on a computed column (say, token count of cleaned text) is
+    normally pushed below the projection that computes it, with the
+    expression copied into the filter: the whole text pipeline then runs
+    twice per row. Passing the row through a one-element ``inline`` makes the
+    columns generator outputs, which filters cannot be pushed below, at the
+    cost of one cheap generated row per input row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

@@ -38,7 +38,9 @@ def training_rows(spark: SparkSession, data_dir: str, min_words: int = 1) -> Dat
 
     pages = L.keep_classes(S.read_table(spark, data_dir, "court_pages"))
     unique = first_per_text(S.distinct_pages(pages))
-    cleaned = X.with_full_clean(unique, "body", "body_full")
+    from pagelens.operators.common import fence
+
+    cleaned = fence(X.with_full_clean(unique, "body", "body_full").select("page_id", "category", "body_full"))
     return cleaned.where(F.coalesce(X.count_tokens("body_full"), F.lit(0)) >= min_words).select(
         "page_id", "category", "body_full"
     )

@@ -13,6 +13,7 @@ from pagelens.operators import duplicates as D
 from pagelens.operators import labels as L
 from pagelens.operators import models as M
 from pagelens.operators import sampling as SM
+from pagelens.operators.common import fence
 from pagelens.plans.inputs import stored_training_rows, training_rows, valid_pages
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
@@ -30,15 +31,15 @@ def duplicate_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic-cleaned texts present in both labelled and unlabelled pages."""
-    train = X.with_basic_clean(S.labelled_pages(spark, data_dir), "body", "key")
-    test = X.with_basic_clean(S.unlabelled_pages(spark, data_dir), "body", "key")
+    train = fence(X.with_basic_clean(S.labelled_pages(spark, data_dir), "body", "key").select("category", "key"))
+    test = fence(X.with_basic_clean(S.unlabelled_pages(spark, data_dir), "body", "key").select("page_id", "key"))
     return D.shared_texts(train, test, "key")
 
 
 def drop_short_documents(spark: SparkSession, data_dir: str, min_words: int = 5) -> DataFrame:
     """Pages whose basic-cleaned text has at least ``min_words`` tokens."""
     pages = X.with_basic_clean(S.labelled_pages(spark, data_dir), "body", "basic")
-    counted = pages.withColumn("num_words", F.coalesce(X.count_tokens("basic"), F.lit(0)))
+    counted = fence(pages.withColumn("num_words", F.coalesce(X.count_tokens("basic"), F.lit(0))))
     return counted.where(F.col("num_words") >= min_words).select("page_id", "category", "body", "num_words")
 
 
