@@ -240,15 +240,18 @@ def histogram(
         out = histogram(long.withColumn("__all", F.lit(0)), ["__all"], bins, clip_quantile)
         return out.drop("__all")
     vc = value_counts(long, group, reuse=True)
-    stats_aggs = [
+    stats = vc.groupBy(*group).agg(
         F.min("value").alias("__min"),
         F.max("value").alias("__max"),
         (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean"),
-        F.percentile("value", 0.5, F.col("c")).alias("median"),
-    ]
+    )
+    wanted = {"median": 0.5}
+    if clip_quantile is not None:
+        wanted["__clip"] = clip_quantile
+    quants = exact_quantiles(vc, group, wanted).drop("n")
+    stats = stats.join(quants, group)
     if clip_quantile is not None:
-        stats_aggs.append(F.floor(F.percentile("value", clip_quantile, F.col("c"))).alias("clip_limit"))
-    stats = vc.groupBy(*group).agg(*stats_aggs)
+        stats = stats.withColumn("clip_limit", F.floor("__clip"))
     hi_clipped = F.least("__max", "clip_limit") if clip_quantile is not None else F.col("__max")
     lo_clipped = F.least("__min", "clip_limit") if clip_quantile is not None else F.col("__min")
     same = lo_clipped == hi_clipped
@@ -379,9 +382,13 @@ def stage_token_counts(stacked: DataFrame) -> DataFrame:
 def compare_stages(stacked: DataFrame) -> DataFrame:
     """Mean and median tokens and vocabulary per stage, with reductions
     against the stage at position 0, rounded to 1 dp half to even."""
-    counts = stage_token_counts(stacked).groupBy("stage", "position").agg(
-        F.avg("n_tokens").alias("mean_tokens"), F.percentile("n_tokens", 0.5).alias("median_tokens")
+    per_page = stage_token_counts(stacked)
+    means = per_page.groupBy("stage", "position").agg(F.avg("n_tokens").alias("mean_tokens"))
+    vc = per_page.groupBy("stage", "position", F.col("n_tokens").cast("double").alias("value")).agg(
+        F.count("*").alias("c")
     )
+    medians = exact_quantiles(vc, ["stage", "position"], {"median_tokens": 0.5}).drop("n")
+    counts = means.join(medians, ["stage", "position"])
     vocab = stage_vocabulary(stacked.where(F.col("text").isNotNull()))
     joined = counts.join(vocab, ["stage", "position"], "full")
     base = joined.where(F.col("position") == 0).select(

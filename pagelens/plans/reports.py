@@ -226,9 +226,9 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     domain = S.label_domain(spark, data_dir)
     dist = L.class_distribution(valid, domain)
     imb = L.class_imbalance(dist)
-    words = FT.with_length_metrics(valid).agg(
-        F.avg("num_words").alias("mean"), F.percentile("num_words", 0.5).alias("median")
-    )
+    lengths = FT.with_length_metrics(valid).select(F.col("num_words").cast("double").alias("value"))
+    median = PR.exact_quantiles(PR.value_counts(lengths, []), [], {"median": 0.5})
+    words = lengths.agg(F.avg("value").alias("mean"), median.select("median").scalar().alias("median"))
     pct = dist.select("name", "pct")
     largest = imb.select("largest_name")
     smallest = imb.select("smallest_name")

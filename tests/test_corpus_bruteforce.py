@@ -270,3 +270,13 @@ def test_class_examples_and_preview(spark, corpus):
             assert r.n_tokens is None and r.head is None
         else:
             assert (r.n_tokens, r.head) == (len(text.split()), text[:280])
+
+
+def test_corpus_summary(spark, corpus):
+    words = [len(v[1].split()) for v in corpus["valid"].values() if v[1] is not None]
+    r = reports.corpus_summary(spark, corpus["dir"]).collect()[0]
+    assert (r.n_train, r.n_test, r.n_classes) == (len(corpus["valid"]), len(corpus["test"]), 6)
+    assert r.mean_words == round(statistics.fmean(words), 1)
+    assert r.median_words == round(statistics.median(words), 1)
+    sizes = Counter(v[0] for v in corpus["valid"].values())
+    assert r.largest_pct == round(100 * max(sizes.values()) / len(corpus["valid"]), 2)
