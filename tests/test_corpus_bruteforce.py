@@ -280,3 +280,22 @@ def test_corpus_summary(spark, corpus):
     assert r.median_words == round(statistics.median(words), 1)
     sizes = Counter(v[0] for v in corpus["valid"].values())
     assert r.largest_pct == round(100 * max(sizes.values()) / len(corpus["valid"]), 2)
+
+
+def test_ingest_validation(spark, corpus):
+    d = corpus["dir"]
+    train = pd.read_parquet(os.path.join(d, "court_pages.parquet")).astype(object).drop_duplicates()
+    test = pd.read_parquet(os.path.join(d, "unlabelled_pages.parquet")).astype(object).drop_duplicates()
+    cats = set(pd.read_parquet(os.path.join(d, "page_categories.parquet")).category)
+    train_ids, test_ids = Counter(train.page_id), Counter(test.page_id)
+    expected = set()
+    for r in train.itertuples():
+        ok = r.page_id is not None and train_ids[r.page_id] == 1 and r.page_id not in test_ids
+        if ok and not pd.isna(r.category) and int(r.category) in cats:
+            expected.add(("train", int(r.page_id)))
+    for r in test.itertuples():
+        if r.page_id is not None and test_ids[r.page_id] == 1 and r.page_id not in train_ids:
+            expected.add(("test", int(r.page_id)))
+    got = pipelines.ingest_raw_pages(spark, d).collect()
+    assert {(r.split, r.page_id) for r in got} == expected
+    assert len(got) == len(expected)
