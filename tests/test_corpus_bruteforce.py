@@ -299,3 +299,28 @@ def test_ingest_validation(spark, corpus):
     got = pipelines.ingest_raw_pages(spark, d).collect()
     assert {(r.split, r.page_id) for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_profiling_term_reports(spark, corpus):
+    from pagelens.functions.stopwords import profiling_stopwords
+
+    words = set(profiling_stopwords())
+    freq, docs, by_cat, sizes = Counter(), Counter(), defaultdict(Counter), Counter()
+    for cat, body, _, _ in corpus["valid"].values():
+        toks = pyref.profiling_words(body, words)
+        freq.update(toks)
+        docs.update(set(toks))
+        by_cat[cat].update(toks)
+        sizes[cat] += 1
+    got = {r.term: (r.freq, r.n_docs) for r in terms.term_frequencies(spark, corpus["dir"]).collect()}
+    assert got == {t: (n, docs[t]) for t, n in freq.items()}
+    rows = defaultdict(list)
+    for r in terms.top_terms_by_class(spark, corpus["dir"]).collect():
+        rows[r.category].append(r)
+    for cat, counts in by_cat.items():
+        exp = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+        got_cat = sorted(rows.get(cat, []), key=lambda r: r.rank)
+        assert [(r.term, r.freq) for r in got_cat] == exp
+        assert all(r.n_pages == sizes[cat] for r in got_cat)
+    vt = terms.vocabulary_totals(spark, corpus["dir"]).collect()[0]
+    assert (vt.vocabulary, vt.total_tokens, vt.n_pages) == (len(freq), sum(freq.values()), len(corpus["valid"]))
