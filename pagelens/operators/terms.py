@@ -161,10 +161,12 @@ def bag_of_words(df: DataFrame, tokens: str, min_df: int = 2, max_df: float = 0.
     return tf.join(vocab, "term").select("page_id", "term", "tf", "df")
 
 
-def idf_table(train_tf: DataFrame, n_pages: int) -> DataFrame:
+def idf_table(train_tf: DataFrame, n_pages) -> DataFrame:
     """``(term, df, idf)`` with idf = ln((N + 1) / (df + 1))."""
     return document_frequency(train_tf).withColumn(
         "idf", F.log((F.lit(n_pages) + 1.0) / (F.col("df") + 1.0))
+        if isinstance(n_pages, int)
+        else F.log((n_pages + 1.0) / (F.col("df") + 1.0))
     )
 
 

@@ -108,7 +108,8 @@ def bag_of_words(spark: SparkSession, data_dir: str, min_df: int = 2, max_df: fl
 
 def _tfidf_parts(spark, data_dir):
     train = _train_tokens(spark, data_dir, "tfidf")
-    n_pages = train.count()
+    # The page count enters the plan as a scalar subquery: no separate job.
+    n_pages = train.select(F.count("*")).scalar()
     train_tf = TM.page_term_counts(train, "tokens", key=("page_id", "category"))
     idf = TM.idf_table(train_tf, n_pages)
     return train, train_tf, idf

@@ -182,3 +182,12 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[g].n == len(vals)
         for name, q in qs.items():
             assert got[g][name] == pytest.approx(float(np.percentile(vals, q * 100)))
+
+
+def test_tfidf_idf_formula(spark, sf001):
+    n = training.training_rows(spark, sf001).count()
+    rows = terms.tfidf(spark, sf001).where("split = 'train'").collect()
+    df = Counter(r.term for r in rows)
+    for r in rows[:2000]:
+        assert r.idf == pytest.approx(math.log((n + 1) / (df[r.term] + 1)))
+        assert r.tf >= 1
