@@ -12,20 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local-mode session without it
-    gets a fresh temporary folder, set as its checkpoint folder; a cluster
-    session without it is an error, because a machine-local folder would not
-    survive the loss of an executor.
+    Read from ``spark.checkpoint.dir``, or else the folder that was given to
+    ``SparkContext.setCheckpointDir``. Only a local-mode session with neither gets
+    a fresh temporary folder, as its checkpoint folder; a cluster session without
+    one is an error, because a machine-local folder would not survive the loss of
+    an executor.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if base:
         return base
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    base = tempfile.mkdtemp(prefix="pagelens-")
-    spark.conf.set("spark.checkpoint.dir", base)
-    spark.sparkContext.setCheckpointDir(base)
-    return base
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagelens-"))
+    return context.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
@@ -60,5 +60,6 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pagelens-"))
         .getOrCreate()
     )
