@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagelens.llm.columns import lists, text_bytes
+from pagelens.llm.storage import free_shuffles
 from pagelens.session import materialize, run_dir
 
-SEED_BYTES = 28
+SEED_BYTES = 44
 # Bytes hashed at a time; a longer text is taken in overlapping stretches.
 STRETCH = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
@@ -160,17 +161,16 @@ def _by_document(spans: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(lists_.hint("shuffle_hash"), "doc_id", "left")
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(doc_id, span): the windows whose bytes also start earlier."""
-    spark = texts.sparkSession
-    same_seed = Window.partitionBy("seed")
-    order = same_seed.orderBy("whole", "doc_id", "start")
-    place = F.struct("doc_id", "start")
-    ranked = _runs(texts.select("doc_id", "text"), length).select(
+def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, span, repeats) of the runs whose anchor occurs more than once. With
+    ``repeats`` the whole run came up before; without, single windows may have."""
+    order = Window.partitionBy("seed").orderBy("whole", "doc_id", "start")
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = _runs(texts, length).select(
         "*",
         F.lag("whole").over(order).alias("before"),
-        F.first("whole").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("lowest"),
-        F.last("whole").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("highest"),
+        F.first("whole").over(everything).alias("lowest"),
+        F.last("whole").over(everything).alias("highest"),
     )
     # A run like the one before it repeats as a whole. The first of its kind may
     # share single windows with runs of another kind around the same anchor.
@@ -178,10 +178,16 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     runs = ranked.where(again | (F.col("lowest") != F.col("highest"))).select(
         "doc_id", _packed("start", F.col("windows")).alias("span"), again.alias("repeats")
     )
-    runs = materialize(runs, f"{run_dir(spark, 'repeats')}/runs")
+    return materialize(runs, f"{run_dir(texts.sparkSession, 'repeats')}/runs")
+
+
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """(doc_id, span): the windows whose bytes also start earlier."""
+    runs = _repeated_runs(texts.select("doc_id", "text"), length)
+    free_shuffles(texts.sparkSession)
     open_runs = _by_document(runs.where("not repeats"), texts)
     same_bytes = Window.partitionBy("near", "next").orderBy("doc_id", "start")
-    windows = _windows(open_runs, length).withColumn("before", F.lag(place).over(same_bytes))
+    windows = _windows(open_runs, length).withColumn("before", F.lag("doc_id").over(same_bytes))
     later = windows.where("before is not null").select("doc_id", _packed("start", F.lit(1)).alias("span"))
     return runs.where("repeats").select("doc_id", "span").unionByName(later)
 
