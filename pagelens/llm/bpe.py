@@ -11,48 +11,43 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.llm.columns import text_bytes
-from pagelens.llm.tokenizing import PieceEncoder
+from pagelens.llm.tokenizing import Ids, as_binary, byte_of_symbol, from_pieces, listed, slices
 
+# How texts are first split into words, none of which shares a token with the next.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space beyond ASCII, in UTF-8. (All of U+2000 to U+203F stands for its part of it.)
 WIDE_SPACES = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
 
 
-def _token_bytes(vocabulary: dict) -> list[bytes]:
-    """The bytes of each token id. Byte-level vocabularies write a printable
-    Latin-1 byte as itself and number the others from U+0100."""
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
-    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
-    table = [b""] * (max([-1, *vocabulary.values()]) + 1)
-    for token, i in vocabulary.items():
-        table[i] = bytes(byte_of[c] for c in token)
-    return table
-
-
 class ByteBPE:
-    """Encoder and decoder for one byte-level BPE vocabulary file."""
+    """Encoder and decoder for one byte-level BPE file of the tokenizers library."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         added = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.table = _token_bytes({t: i for t, i in spec["model"]["vocab"].items() if t not in added})
-        for token, i in added.items():
-            self.table += [b""] * (i + 1 - len(self.table))
-            self.table[i] = token.encode()
-        self.added = [t.encode() for t in added]
-        self.between_added = re.compile(b"(%s)" % b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
+        byte_of = byte_of_symbol()
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in added}
+        self.bpe = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=added)
+        self.table = [b""] * (max([*ranks.values(), *added.values()]) + 1)
+        for token, i in [*ranks.items(), *((t.encode(), i) for t, i in added.items())]:
+            self.table[i] = token
+        self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))).encode() or b"(?!)")
         self.cuts = self._cuts()
-        narrow = self.cuts.reshape(256, 256).copy()
-        narrow[128:] = False
-        self.cuts_after_ascii = narrow.ravel()
-        self.encoder = PieceEncoder(path, self.fragments)
+        self.cuts_after_ascii = self.cuts.copy()
+        self.cuts_after_ascii[128 << 8 :] = False
+        self.sizes = np.array([len(t) for t in self.table])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.joined = np.frombuffer(b"".join(self.table), np.uint8)
 
     def _cuts(self) -> np.ndarray:
         """For each pair of bytes, whether a text may be cut between them.
@@ -72,26 +67,48 @@ class ByteBPE:
         cuts[:, 0x80:0xC0] = False
         return cuts.ravel()
 
-    def fragments(self, text: bytes) -> list[bytes]:
-        """The text cut at its forced boundaries and around added tokens."""
-        if self.added and any(t in text for t in self.added):
-            parts = self.between_added.split(text)
-            return [x for p in parts if p for x in ([p] if p in self.added else self._cut(p))]
-        return self._cut(text)
-
-    def _cut(self, text: bytes) -> list[bytes]:
-        b = np.frombuffer(text, np.uint8)
-        cuts = self.cuts_after_ascii if any(s in text for s in WIDE_SPACES) else self.cuts
+    def boundaries(self, data: bytes) -> np.ndarray:
+        """Places where some text may be cut: forced, and outside added tokens."""
+        b = np.frombuffer(data, np.uint8)
+        cuts = self.cuts_after_ascii if any(s in data for s in WIDE_SPACES) else self.cuts
         at = np.flatnonzero(cuts[b[:-1].astype(np.uint16) << 8 | b[1:]]) + 1
-        edges = [0, *at.tolist(), len(text)]
-        return [text[i:j] for i, j in zip(edges, edges[1:])]
+        for token in self.added.finditer(data):
+            at = at[(at <= token.start()) | (at >= token.end())]
+        return at
+
+    def encode(self, texts: pa.Array) -> Ids:
+        """The ids of whole texts; null counts as empty."""
+        texts = pc.fill_null(texts, "").cast(pa.binary())
+        ends = _offsets(texts)
+        data = texts.buffers()[2].to_pybytes()[ends[0] : ends[-1]] if ends[-1] > ends[0] else b""
+        ends = ends - ends[0]
+        edges = np.union1d(self.boundaries(data), ends).astype(np.int32)
+        fragments = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        return from_pieces(fragments, np.searchsorted(edges, ends), self._distinct)
+
+    def _distinct(self, fragments: pa.Array) -> Ids:
+        return listed([self.bpe.encode(t, allowed_special="all") for t in fragments.cast(pa.string()).to_pylist()])
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self.encoder.encode(texts)
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts of ids; bytes that form no character become U+FFFD."""
+        out = []
+        for own in ids.to_pylist():
+            own = np.frombuffer(own or b"", "<u4")
+            sizes = self.sizes[own]
+            done = np.cumsum(sizes)
+            places = np.repeat(self.starts[own] - done + sizes, sizes) + np.arange(done[-1] if len(own) else 0)
+            out.append(self.joined[places].tobytes().decode("utf-8", "replace"))
+        return pa.array(out, pa.string())
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.table.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+
+def _offsets(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+
+
+@lru_cache(1)
+def byte_bpe(path: str) -> ByteBPE:
+    """A worker's encoder, kept between tasks."""
+    return ByteBPE(path)
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -103,11 +120,9 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE(path)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                ids = pa.array(bpe.encode(text_bytes(some["text"])), pa.binary())
+            for some in slices(batch):
+                ids = as_binary(byte_bpe(path).encode(some["text"]))
                 yield pa.RecordBatch.from_arrays([some["doc_id"], ids], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
@@ -117,11 +132,10 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """(doc_id, ids, text): the texts of (doc_id, ids) as ``encode`` returns them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE(path)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 some = batch.slice(at, 256)
-                texts = pa.array([bpe.decode(i or b"") for i in some["ids"].to_pylist()], pa.string())
-                yield pa.RecordBatch.from_arrays([some["doc_id"], some["ids"], texts], ["doc_id", "ids", "text"])
+                columns = [some["doc_id"], some["ids"], byte_bpe(path).decode(some["ids"])]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, text string")

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import re
-from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from pagelens.llm.columns import text_bytes
-from pagelens.llm.tokenizing import PieceEncoder
+from pagelens.llm.tokenizing import slices, word_bpe
 
 # Tokens of a group, which is packed on its own in one task's memory.
 GROUP_TOKENS = 1 << 23
-# Characters that Python takes for white space and the tokenizer doesn't.
-SEPARATORS = re.compile(b"[\x1c-\x1f]")
 
 SCHEMA = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
@@ -93,11 +89,6 @@ def first_fit_decreasing(lengths: list[int], capacity: int) -> list[list[Piece]]
     return full
 
 
-def _words(text: bytes) -> list[bytes]:
-    """Pieces that the tokenizer encodes on their own: it drops white space."""
-    return [text] if SEPARATORS.search(text) else [w.encode() for w in text.decode().split()]
-
-
 def pack(docs: DataFrame, path: str, end_id: int, capacity: int = 4096, group_tokens: int = GROUP_TOKENS) -> DataFrame:
     """Tokenize texts and pack them into sequences of at most ``capacity`` tokens.
 
@@ -126,14 +117,14 @@ def pack(docs: DataFrame, path: str, end_id: int, capacity: int = 4096, group_to
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = PieceEncoder(path, _words), array("I", [end_id]).tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         base, held, rows = TaskContext.get().partitionId() << 40, 0, []
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                some = batch.slice(at, 256)
-                for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(text_bytes(some["text"]))):
-                    rows.append((doc_id, ids + end))
-                    held += len(ids) // 4 + 1
+            for some in slices(batch):
+                flat, ends = word_bpe(path).encode(some["text"])
+                for doc_id, a, b in zip(some["doc_id"].to_pylist(), ends[:-1], ends[1:]):
+                    rows.append((doc_id, flat[a:b].astype("<u4").tobytes() + end))
+                held += len(flat) + len(some)
                 if held >= group_tokens:
                     yield packed(rows, base)
                     base, held, rows = base + held, 0, []
