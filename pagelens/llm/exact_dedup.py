@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from pagelens.session import materialize, run_dir
 
+# Without fallocate, a small state store takes no disk in advance.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
