@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Vectors of an index, and queries that are sent to each index together.
 INDEX_ROWS, QUERY_ROWS = 25_000, 25_000
-PROJECTED, LEAF = 8, 64
+PROJECTED, LEAF = 8, 256
 
 
 def chi_square(x: float, freedom: int) -> float:
@@ -33,21 +33,23 @@ class ProjectedIndex:
     """A kd-tree over projected vectors, as the boxes around its leaves."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, seed: int = 1):
-        self.ids, self.vectors = ids, vectors
-        self.norms = np.sqrt((vectors * vectors).sum(1))
         self.axes = np.random.default_rng(seed).standard_normal((vectors.shape[1], PROJECTED))
-        points = vectors / self.norms[:, None] @ self.axes
-        self.leaves, todo = [], [np.arange(len(ids))]
+        norms = np.sqrt((vectors * vectors).sum(1))
+        points = vectors / norms[:, None] @ self.axes
+        leaves, todo = [], [np.arange(len(ids))]
         while todo:
             rows = todo.pop()
             if len(rows) <= LEAF:
-                self.leaves.append(rows)
+                leaves.append(rows)
                 continue
             widest = np.ptp(points[rows], axis=0).argmax()
             half = np.argpartition(points[rows, widest], len(rows) // 2)
             todo += [rows[half[: len(rows) // 2]], rows[half[len(rows) // 2 :]]]
-        self.low = np.array([points[r].min(0) for r in self.leaves])
-        self.high = np.array([points[r].max(0) for r in self.leaves])
+        self.low = np.array([points[r].min(0) for r in leaves])
+        self.high = np.array([points[r].max(0) for r in leaves])
+        self.ends = np.cumsum([0, *map(len, leaves)])  # the rows of a leaf lie side by side
+        order = np.concatenate(leaves)
+        self.ids, self.vectors, self.norms = ids[order], vectors[order], norms[order]
 
     def search(self, own_id: int, query: np.ndarray, k: int, certainty: float) -> list[tuple[int, float]]:
         """The k largest cosines found, without the query's own row."""
@@ -60,7 +62,12 @@ class ProjectedIndex:
             worst = max(0.0, 2 - 2 * -best[-1][0]) if len(best) == k else inf
             if gaps[leaf] and (not worst or chi_square(gaps[leaf] / worst, PROJECTED) >= certainty):
                 break
-            rows = self.leaves[leaf]
+            rows = slice(self.ends[leaf], self.ends[leaf + 1])
+            rough = self.vectors[rows] @ query / (self.norms[rows] * norm)
+            rows = rows.start + np.flatnonzero(rough >= (-best[-1][0] - 1e-9 if len(best) == k else -inf))
+            if not len(rows):
+                continue
+            # Summed in one fixed order, so that equal vectors tie exactly.
             cosines = (self.vectors[rows] * query).sum(1) / (self.norms[rows] * norm)
             found = zip((-cosines).tolist(), self.ids[rows].tolist())
             best = sorted(best + [x for x in found if x[1] != own_id])[:k]
