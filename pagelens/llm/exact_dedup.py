@@ -46,8 +46,8 @@ def remember(arrivals: DataFrame, folder: str) -> DataFrame:
     """Feed a stream of (doc_id, digest, locator) into keyed state, and return
     what it holds: (digest, keep_id, locator, group_size).
 
-    ``keep_id`` is the largest doc_id with the digest and ``locator`` the file
-    that holds its text. The state lies in RocksDB on the executors' disks, is
+    ``keep_id`` is the largest doc_id with the digest and ``locator`` where
+    its text can be read. The state lies in RocksDB on the executors' disks, is
     saved under ``folder`` after every batch and never expires, so a later call
     with the same ``folder`` goes on where this one ended: an arrival is a
     duplicate however old the first copy is. Copies that arrive together are
@@ -76,7 +76,12 @@ def remember(arrivals: DataFrame, folder: str) -> DataFrame:
     return changes.groupBy("digest").agg(last).select("digest", "last.keep_id", "last.locator", "last.group_size")
 
 
-def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, files_per_batch: int = 1000) -> DataFrame:
+def deduplicate(
+    docs: DataFrame,
+    digest: Callable[[Column], Column] = sha256,
+    locator: Column | None = None,
+    files_per_batch: int = 1000,
+) -> DataFrame:
     """Find texts that are equal after lower-casing A-Z.
 
     Returns for every row of ``docs``: doc_id, digest, keep_id (the largest
@@ -86,12 +91,15 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, fi
 
     A digest alone decides nothing: the full texts of rows that share one are
     compared, and should they differ, those rows are grouped by text instead.
+    ``locator`` says where a row's text can be read later: its file, for rows that
+    come straight from files, and its doc_id if nothing is given.
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "exact_dedup")
     texts = docs.select(F.col("doc_id").cast("bigint"), ascii_lower(F.col("text")).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
-    arrivals = materialize(texts.select("doc_id", "digest", F.input_file_name().alias("locator")), f"{folder}/arrivals")
+    place = (F.col("doc_id") if locator is None else locator).cast("string").alias("locator")
+    arrivals = materialize(texts.select("doc_id", "digest", place), f"{folder}/arrivals")
     reader = spark.readStream.schema(arrivals.schema).option("maxFilesPerTrigger", files_per_batch)
     state = remember(reader.parquet(f"{folder}/arrivals"), folder)
     found = arrivals.select("doc_id", "digest").join(state.drop("locator"), "digest")

@@ -68,13 +68,13 @@ def banded(texts: DataFrame) -> DataFrame:
 def _shingles(words: Column) -> Column:
     last = F.size(words) - WORDS + 1
     each = F.transform(F.sequence(F.lit(1), last), lambda i: F.concat_ws(" ", F.slice(words, i, WORDS)))
-    return F.when(last >= 1, F.array_distinct(each)).otherwise(F.array().cast("array<string>"))
+    return F.when(last >= 1, each).otherwise(F.array().cast("array<string>"))
 
 
 def _templates(spark: SparkSession, notices: Mapping[str, str]) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in notices.items()])
     cut = banded(spark.range(1).select(F.inline(rows)))
-    return cut.select("license", F.size("words").alias("length"), _shingles(F.col("words")).alias("template"), "bands")
+    return cut.select("license", F.size("words").alias("length"), F.array_distinct(_shingles(F.col("words"))).alias("template"), "bands")
 
 
 def scan(docs: DataFrame, notices: Mapping[str, str] = NOTICES, containment: float = 0.8) -> DataFrame:
@@ -95,11 +95,19 @@ def scan(docs: DataFrame, notices: Mapping[str, str] = NOTICES, containment: flo
     windows = cut.where(F.arrays_overlap(F.flatten("bands"), keys)).select("doc_id", "words", F.explode("bands").alias("band"))
     hits = windows.select("doc_id", "words", F.posexplode("band").alias("at", "key")).where(F.col("key").isin(known))
     by_key = templates.select("license", "length", "template", F.explode(F.flatten("bands")).alias("key")).distinct()
-    near = F.slice("words", F.greatest(F.col("at") - F.col("length") + 1, F.lit(1)), 2 * F.col("length") + WORDS)
-    found = fence(hits.join(F.broadcast(by_key), "key").select("doc_id", "license", "at", "template", near.alias("near")))
-    share = F.size(F.array_intersect("template", _shingles(F.col("near")))) / F.size("template")
-    best = F.max(F.struct("containment", (-F.col("at")).alias("before"))).alias("best")
-    matches = found.select("doc_id", "license", "at", share.alias("containment")).where(F.col("containment") >= containment)
-    return matches.groupBy("doc_id", "license").agg(best).select(
-        "doc_id", "license", "best.containment", (-F.col("best.before")).cast("bigint").alias("first_word")
+    before = F.greatest(F.col("at") - F.col("length"), F.lit(0))
+    near = _shingles(F.slice("words", before + 1, 2 * F.col("length") + WORDS))
+    found = fence(
+        hits.join(F.broadcast(by_key), "key").select("doc_id", "license", "template", before.alias("before"), near.alias("near"))
+    )
+    share = F.size(F.array_intersect("template", "near")) / F.size("template")
+    own = F.transform("near", lambda s: F.array_contains("template", s))
+    first = F.col("before") + F.array_position(own, True) - 1
+    matches = found.select("doc_id", "license", share.alias("containment"), (-first).alias("place"))
+    best = F.max(F.struct("containment", "place")).alias("best")
+    return (
+        matches.where(F.col("containment") >= containment)
+        .groupBy("doc_id", "license")
+        .agg(best)
+        .select("doc_id", "license", "best.containment", (-F.col("best.place")).cast("bigint").alias("first_word"))
     )

@@ -51,7 +51,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of equal texts and which of them stays."""
-    found = exact_dedup.deduplicate(table(spark, sf_dir, "documents"))
+    found = exact_dedup.deduplicate(table(spark, sf_dir, "documents"), locator=F.input_file_name())
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 

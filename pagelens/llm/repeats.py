@@ -161,6 +161,13 @@ def _by_document(spans: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(lists_.hint("shuffle_hash"), "doc_id", "left")
 
 
+def _later(*rank: str) -> F.Column:
+    """Whether a row's bytes start earlier too, where ``rank`` stands for them. A
+    document that is listed twice is no earlier than itself."""
+    order = Window.partitionBy(*rank).orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    return (F.first("doc_id").over(order) != F.col("doc_id")) | (F.first("start").over(order) != F.col("start"))
+
+
 def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """(doc_id, span, repeats) of the runs whose anchor occurs more than once. With
     ``repeats`` the whole run came up before; without, single windows may have."""
@@ -168,15 +175,14 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = _runs(texts, length).select(
         "*",
-        F.lag("whole").over(order).alias("before"),
+        _later("seed", "whole").alias("repeats"),
         F.first("whole").over(everything).alias("lowest"),
         F.last("whole").over(everything).alias("highest"),
     )
-    # A run like the one before it repeats as a whole. The first of its kind may
-    # share single windows with runs of another kind around the same anchor.
-    again = F.coalesce(F.col("before") == F.col("whole"), F.lit(False))
-    runs = ranked.where(again | (F.col("lowest") != F.col("highest"))).select(
-        "doc_id", _packed("start", F.col("windows")).alias("span"), again.alias("repeats")
+    # A run may repeat as a whole. The first of its kind may still share single
+    # windows with runs of another kind around the same anchor.
+    runs = ranked.where(F.col("repeats") | (F.col("lowest") != F.col("highest"))).select(
+        "doc_id", _packed("start", F.col("windows")).alias("span"), "repeats"
     )
     return materialize(runs, f"{run_dir(texts.sparkSession, 'repeats')}/runs")
 
@@ -186,9 +192,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     runs = _repeated_runs(texts.select("doc_id", "text"), length)
     free_shuffles(texts.sparkSession)
     open_runs = _by_document(runs.where("not repeats"), texts)
-    same_bytes = Window.partitionBy("near", "next").orderBy("doc_id", "start")
-    windows = _windows(open_runs, length).withColumn("before", F.lag("doc_id").over(same_bytes))
-    later = windows.where("before is not null").select("doc_id", _packed("start", F.lit(1)).alias("span"))
+    windows = _windows(open_runs, length).withColumn("repeats", _later("near", "next"))
+    later = windows.where("repeats").select("doc_id", _packed("start", F.lit(1)).alias("span"))
     return runs.where("repeats").select("doc_id", "span").unionByName(later)
 
 
