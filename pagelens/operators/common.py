@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest table the operators broadcast or turn into a literal list. Anything
-# bigger is joined with a shuffle instead.
-MAX_BROADCAST_ROWS = 1_000_000
+from pagelens.session import shared_dir
 
 # Largest domain (label list, keep list, candidate set) inlined as a literal.
 MAX_LITERAL_VALUES = 10_000
@@ -27,25 +25,6 @@ def bounded_values(df: DataFrame, col: str, limit: int = MAX_LITERAL_VALUES) ->
     return [r[0] for r in rows]
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    limit: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when it is proven to be small.
-
-    The row count of ``small`` is checked (an action over ``small`` only);
-    within the limit it is broadcast and ``big`` keeps its partitioning, beyond
-    it a shuffle join is planned and adaptive execution may still switch
-    strategy at run time.
-    """
-    n = small.limit(limit + 1).count()
-    side = F.broadcast(small) if n <= limit else small
-    return big.join(side, on, how)
-
-
 def round_half_even(col: Column | str, digits: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.bround(c, digits)
@@ -78,14 +57,18 @@ def rank_within(
     of each (group, partition) is the number of rows of that group in earlier
     partitions, taken from a count table of partitions x groups rows. ``order``
     must make the order total.
+
+    Both the numbering and the counts must see the same partitions, so the ranged
+    rows are checkpointed first; pass only the columns that are needed.
     """
     group, order = list(group), list(order)
     keys = group + order
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     numbered = ranged.withColumn("__pl_id", F.monotonically_increasing_id()).withColumn(
         "__pl_part", F.shiftright("__pl_id", 33)
-    )
+    ).checkpoint()
     counts = numbered.groupBy(*group, "__pl_part").agg(
         F.count("*").alias("__pl_n"), F.min("__pl_id").alias("__pl_first")
     )
@@ -103,11 +86,6 @@ def scalar(df: DataFrame) -> Column:
     return df.scalar()
 
 
-def one_row(spark: SparkSession, columns: dict[str, Column]) -> DataFrame:
-    """A one-row table of scalar subqueries, without any cross join."""
-    return spark.range(1).select(*[c.alias(n) for n, c in columns.items()])
-
-
 def fence(df: DataFrame) -> DataFrame:
     """The same rows and columns, behind a barrier to filter pushdown.
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.operators.common import join_small
 
 
 def text_key(col: str) -> F.Column:
@@ -62,7 +61,7 @@ def label_conflicts(pages: DataFrame, domain: DataFrame, text: str = "body", lab
         .groupBy(F.sha2(F.col(text), 256).alias("body_sha256"), label)
         .agg(F.count("*").alias("__n"), F.min("page_id").alias("__min"))
     )
-    per_label = join_small(per_label, positions, label, "left")
+    per_label = per_label.join(positions, label, "left")
     agg = per_label.groupBy("body_sha256").agg(
         F.sum("__n").cast("bigint").alias("n_pages"),
         F.array_sort(F.collect_list(label)).alias("categories"),

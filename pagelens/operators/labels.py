@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelens.operators.common import bounded_values, join_small, round_half_even
+from pagelens.operators.common import bounded_values, round_half_even
 
 UNKNOWN = -1
 CLASSES = (0, 1, 2, 3, 4)
@@ -47,7 +47,7 @@ def attach_label_names(pages: DataFrame, domain: DataFrame, label: str = "catego
         F.col("name").alias("__pl_name"),
         F.col("plain_name").alias("__pl_plain"),
     )
-    joined = join_small(pages, names, pages[label] == names["__pl_cat"], "left")
+    joined = pages.join(names, pages[label] == names["__pl_cat"], "left")
     fallback = F.concat(F.lit("Classe "), F.col(label).cast("string"))
     return joined.select(
         *pages.columns,

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
-from pagelens.operators.common import join_small, round_half_even
+from pagelens.operators.common import round_half_even
+from pagelens.session import shared_dir
 from pagelens.operators.features import explode_tokens
 
 BLANK = r"\A[\t-\r\x1c-\x1f\x85\p{Z}]*\z"
@@ -487,7 +488,6 @@ __all__ = [
     "token_reduction",
     "quantile_coverage",
     "grouped_means",
-    "join_small",
 ]
 
 
@@ -515,7 +515,9 @@ def exact_quantiles(vc: DataFrame, group: Sequence[str], quantiles: dict[str, fl
     from pyspark.sql import Window
 
     parts = int(vc.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = vc.repartitionByRange(parts, *group, "value").withColumn("__pid", F.spark_partition_id())
+    shared_dir(vc.sparkSession)
+    # The running counts and the offsets must see the same partitions.
+    ranged = vc.repartitionByRange(parts, *group, "value").withColumn("__pid", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("__pid", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("__before", F.coalesce(F.sum("c").over(local), F.lit(0)))
     per_part = ranged.groupBy("__pid", *group).agg(F.sum("c").alias("__tot"))
@@ -527,7 +529,7 @@ def exact_quantiles(vc: DataFrame, group: Sequence[str], quantiles: dict[str, fl
         F.sum("__tot").over(totals).alias("n"),
     )
     # One row per (partition, group).
-    ranked = ranged.join(F.broadcast(offsets), ["__pid", *group])
+    ranked = ranged.join(offsets, ["__pid", *group])
     ranked = ranked.withColumn("__lo", F.col("__off") + F.col("__before")).withColumn(
         "__hi", F.col("__lo") + F.col("c")
     )

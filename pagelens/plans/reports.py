@@ -13,7 +13,7 @@ from pagelens.functions import text as X
 from pagelens.operators import features as FT
 from pagelens.operators import labels as L
 from pagelens.operators import profiling as PR
-from pagelens.operators.common import join_small, round_half_even
+from pagelens.operators.common import round_half_even
 from pagelens.plans.inputs import consolidated, valid_pages
 from pagelens.sources import tables as S
 
@@ -93,7 +93,7 @@ def profiled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pages with class name, length and noise measures of the raw body."""
     pages = valid_pages(spark, data_dir)
     domain = S.label_domain(spark, data_dir)
-    named = join_small(pages, domain.select("category", F.col("name").alias("category_name")), "category", "left")
+    named = pages.join(domain.select("category", F.col("name").alias("category_name")), "category", "left")
     return FT.with_profile_features(named).select(
         "page_id", "category", "category_name", *FT.LENGTH_COLUMNS, *FT.NOISE_COLUMNS
     )
@@ -254,7 +254,7 @@ def class_examples(spark: SparkSession, data_dir: str, n_chars: int = 400) -> Da
         F.min_by(F.struct("page_id", F.substring("body", 1, n_chars).alias("head")), F.col("page_id")).alias("f")
     )
     domain = S.label_domain(spark, data_dir)
-    named = join_small(first, domain.select("category", "name", "position"), "category")
+    named = first.join(domain.select("category", "name", "position"), "category")
     return named.select(
         "category", "name", F.col("f.page_id").alias("page_id"), X.strip_ws("f.head").alias("excerpt"), "position"
     ).orderBy("position").drop("position")

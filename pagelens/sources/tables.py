@@ -85,12 +85,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_pages(df: DataFrame, key: str = "page_id") -> DataFrame:
     """Keep one row per key, for tables whose rows equal in ``key`` are copies.
 
-    This is a hash aggregate on the key, so copies are combined map-side before
-    the shuffle, and its output is hash-partitioned by the key: later per-page
-    groupings (``groupBy(key, ...)``) reuse that partitioning without another
-    exchange.
+    Copies are rare, so the rows are dealt out by key first and sorted once,
+    instead of once more before the shuffle. Later per-page groupings
+    (``groupBy(key, ...)``) reuse that partitioning without another exchange.
     """
-    return df.dropDuplicates([key])
+    return df.repartition(key).dropDuplicates([key])
 
 
 def labelled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +114,6 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_timestamp(col: str) -> F.Column:
-    """Wall-clock timestamps (UTC by convention) as Spark TIMESTAMP values."""
-    return F.col(col).cast("timestamp")
+    """Wall-clock timestamps, which are in UTC, as Spark TIMESTAMP values, whatever
+    the session's time zone."""
+    return F.from_utc_timestamp(F.col(col).cast("timestamp"), F.current_timezone())

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-import pyref
+import plainrules
 from pagelens.functions.stopwords import cleaning_stopwords
 from pagelens.plans import cleaning, pipelines, reports, terms, training
 from pagelens.streaming import feed as streams
@@ -26,7 +26,7 @@ def corpus(spark, table_dir):
     for r in raw.itertuples():
         body = r.body if isinstance(r.body, str) else None
         cat = None if pd.isna(r.category) else int(r.category)
-        pages[int(r.page_id)] = (cat, body, pyref.basic(body), pyref.full(body, words))
+        pages[int(r.page_id)] = (cat, body, plainrules.lightly_cleaned(body), plainrules.fully_cleaned(body, words))
     test = pd.read_parquet(os.path.join(table_dir, "unlabelled_pages.parquet"))
     unl = {int(r.page_id): (r.body if isinstance(r.body, str) else None) for r in test.itertuples()}
     valid = {k: v for k, v in pages.items() if v[0] in cats}
@@ -79,7 +79,7 @@ def test_token_reduction_and_summary(spark, corpus):
     test_pages = corpus["test"]
     splits = {
         "train": [(v[1], v[2], v[3]) for v in corpus["valid"].values()],
-        "test": [(b, pyref.basic(b), pyref.full(b, corpus["words"])) for b in test_pages.values()],
+        "test": [(b, plainrules.lightly_cleaned(b), plainrules.fully_cleaned(b, corpus["words"])) for b in test_pages.values()],
     }
     for split, rows in splits.items():
         before = statistics.fmean([len(b.split()) for b, _, _ in rows if b is not None])
@@ -183,7 +183,7 @@ def test_train_test_overlap(spark, corpus):
             train[basic].append(cat)
     test = defaultdict(list)
     for k, body in corpus["test"].items():
-        b = pyref.basic(body)
+        b = plainrules.lightly_cleaned(body)
         if b:
             test[b].append(k)
     got = {r.text_sha256: r for r in training.train_test_overlap(spark, corpus["dir"]).collect()}
@@ -203,16 +203,16 @@ def test_drop_short_documents(spark, corpus):
 
 def test_strip_boilerplate(spark, corpus):
     pages = corpus["pages"]
-    lines = {k: pyref.unwrap(v[1]).split("\n") for k, v in pages.items()}
+    lines = {k: plainrules.unwrapped(v[1]).split("\n") for k, v in pages.items()}
     df = Counter()
     for k, ls in lines.items():
-        df.update({pyref.collapse(x) for x in ls if pyref.collapse(x)})
+        df.update({plainrules.one_spaced(x) for x in ls if plainrules.one_spaced(x)})
     boiler = {key for key, n in df.items() if n >= 0.01 * len(pages)}
     case = re.compile(r"\d{7}-\d{2}\.\d{4}\.\d\.\d{2}\.\d{4}")
     date = re.compile(r"\d{1,2}/\d{1,2}/\d{4}")
     got = {r.page_id: r for r in cleaning.strip_boilerplate(spark, corpus["dir"]).collect()}
     for k, ls in lines.items():
-        kept = [date.sub(" ", case.sub(" ", x)) for x in ls if pyref.collapse(x) not in boiler]
+        kept = [date.sub(" ", case.sub(" ", x)) for x in ls if plainrules.one_spaced(x) not in boiler]
         assert (got[k].text, got[k].removed_lines) == ("\n".join(kept), len(ls) - len(kept))
 
 
@@ -240,8 +240,8 @@ def test_stream_jobs_match_batch(spark, corpus):
         if r.op == "delete":
             assert g.body_basic is None and g.body_full is None
         else:
-            assert g.body_basic == pyref.basic(r.body)
-            assert g.body_full == pyref.full(r.body, corpus["words"])
+            assert g.body_basic == plainrules.lightly_cleaned(r.body)
+            assert g.body_full == plainrules.fully_cleaned(r.body, corpus["words"])
             if not pd.isna(r.category):
                 toks = g.body_full.split()
                 counts.update((int(r.category), t) for t in toks)
@@ -307,7 +307,7 @@ def test_profiling_term_reports(spark, corpus):
     words = set(profiling_stopwords())
     freq, docs, by_cat, sizes = Counter(), Counter(), defaultdict(Counter), Counter()
     for cat, body, _, _ in corpus["valid"].values():
-        toks = pyref.profiling_words(body, words)
+        toks = plainrules.corpus_words(body, words)
         freq.update(toks)
         docs.update(set(toks))
         by_cat[cat].update(toks)
