@@ -25,7 +25,7 @@ from pagelens.plans import terms as TP
 from pagelens.plans.inputs import valid_pages
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
-from pagelens.sources.files import read_pages
+from pagelens.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_pages
 
 
 # ---------------------------------------------------------------------------
@@ -158,7 +158,7 @@ def parse_levels(levels: Sequence[str]) -> list[str]:
 def clean_and_export(spark: SparkSession, data_dir: str, levels: Sequence[str] = ("basica", "completa"),
                      out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Clean labelled (valid labels) and unlabelled pages at each level and
-    write one dataset per (split, level), partitioned in a single write.
+    write one dataset per (split, level); only labelled pages have a category.
 
     Returns ``(split, level, page_id, category, text)`` read back from the
     written files; empty cleaned text reads back as ''.
@@ -172,19 +172,15 @@ def clean_and_export(spark: SparkSession, data_dir: str, levels: Sequence[str] =
     staged = X.with_stages(train.unionByName(test), "body", "basica", "completa")
     stacked = PR.stack_stages(staged, [c for c in chosen], [(lv, i) for i, lv in enumerate(chosen)],
                               keep=("split", "page_id", "category", "body"))
-    rows = stacked.select("split", F.col("stage").alias("level"), "page_id", "category", "text", "body")
-    path = os.path.join(out, "pages")
-    rows.drop("body").write.mode("overwrite").partitionBy("split", "level").format(fmt).options(
-        **({"header": True, "emptyValue": '""', "nullValue": ""} if fmt == "csv" else {})
-    ).save(path)
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.schema("page_id bigint, category bigint, text string, split string, level string").options(
-            header=True, multiLine=True, escape='"'
-        )
-    written = reader.load(path)
-    if fmt == "csv":
-        written = written.withColumn("text", F.coalesce("text", F.lit("")))
+    rows = stacked.select("split", F.col("stage").alias("level"), "page_id", "category", "text")
+    options, written = (CSV_WRITE_OPTIONS, CSV_READ_OPTIONS) if fmt == "csv" else ({}, {}), []
+    for split, columns in (("train", "page_id bigint, category bigint"), ("test", "page_id bigint")):
+        path = os.path.join(out, "pages", f"split={split}")
+        own = rows.where(F.col("split") == split).drop("split", *["category"] * (split == "test"))
+        own.write.mode("overwrite").partitionBy("level").format(fmt).options(**options[0]).save(path)
+        reader = spark.read.schema(f"{columns}, text string, level string").options(**options[1])
+        written.append(reader.format(fmt).load(path).withColumn("split", F.lit(split)))
+    written = written[0].unionByName(written[1], allowMissingColumns=True)
     raw = staged.select("split", "body", "basica", "completa")
     report = PR.token_reduction(raw, "body", {lv: lv for lv in chosen}, ["split"])
     report.write.mode("overwrite").parquet(os.path.join(out, "report"))
@@ -224,5 +220,5 @@ def compare_cleaning_stages(spark: SparkSession, data_dir: str, out_dir: str | N
     save("top_terms", TM.top_n(TM.term_counts(tokens, "tokens", doc_counts=False), 20))
     by_class = TM.term_counts(tokens.where(F.col("category").isNotNull()), "tokens", ["category"], doc_counts=False)
     save("top_terms_by_class", TM.top_n_by(by_class, ["category"], 10))
-    save("cleaning_summary", PR.token_reduction(cons, "body", {"basica": "body_basica", "completa": "body_completa"}))
+    save("cleaning_summary", R.summarize_cleaning(cons))
     return PR.compare_stages(stacked)

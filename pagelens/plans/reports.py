@@ -192,7 +192,11 @@ def token_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages processed and, per cleaning level, token reduction and vocabulary."""
-    cons = consolidated(spark, data_dir)
+    return summarize_cleaning(consolidated(spark, data_dir))
+
+
+def summarize_cleaning(cons: DataFrame) -> DataFrame:
+    """The cleaning summary of a table with raw, basic and full text side by side."""
     red = PR.token_reduction(cons, "body", {"basica": "body_basica", "completa": "body_completa"})
     stacked = PR.stack_stages(cons, ["body", "body_basica", "body_completa"], (("raw", 0), ("basica", 1), ("completa", 2)))
     vocab = PR.stage_vocabulary(stacked.where(F.col("text").isNotNull()))

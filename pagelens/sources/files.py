@@ -1,7 +1,7 @@
 """Page exports as files: Parquet, or CSV with quoted multi-line fields.
 
-CSV exports are read with a declared schema (never inferred). Only an empty
-field is null: markers such as 'NA' or 'null' stay text. Quoted fields may hold
+CSV exports are read with a declared schema (never inferred). Only an empty field
+without quotes is null, and a quoted one is '': markers such as 'NA' or 'null' stay text. Quoted fields may hold
 commas, doubled quotes and line breaks, so CSV files are read whole
 (``multiLine``) rather than split by line.
 """
@@ -19,7 +19,8 @@ CSV_READ_OPTIONS = {
     "multiLine": True,
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
+    # Stands for an empty field inside the reader; with "" it would take '' for null.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "mode": "FAILFAST",
 }

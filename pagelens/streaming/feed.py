@@ -6,9 +6,9 @@ micro-batch to its own ``batch_id=N`` partition with ``overwrite``: when a
 batch is replayed after a failure it rewrites the same partition, so a stop
 and restart at any point neither loses nor duplicates a delivery.
 
-Repeated deliveries (same ``feed_id``) are dropped by streaming
-deduplication bounded by an event-time watermark, so its state does not grow
-forever.
+Repeated deliveries (same ``feed_id``) are dropped however late the repeat comes.
+The ids seen are kept for good, in RocksDB on the executors' disks. Only the counts
+per scan day forget: their state is bounded by an allowance for late scans.
 """
 
 from __future__ import annotations
@@ -20,51 +20,43 @@ from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
 from pagelens.operators import feed as FD
-from pagelens.session import run_dir
-from pagelens.sources.tables import FEED_SCHEMA, as_timestamp
-
-# How far out of arrival order a repeated delivery may come and still be
-# recognised as a repeat.
-REPEAT_WINDOW = "7 days"
+from pagelens.session import disk_backed_state, run_dir
+from pagelens.sources.tables import FEED_SCHEMA, as_timestamp, table_path
 
 # Event-time lateness allowance for per-day counts: deliveries are scanned at
 # most 20 days before they arrive.
 LATENESS = "21 days"
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """The feed folder as a stream of deliveries, with the declared schema."""
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A feed as a stream of deliveries with the declared schema. ``path`` is one
+    Parquet file or a folder of them."""
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern, a path may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed_stream(spark, data_dir, "page_feed.parquet")
+    return read_feed_stream(spark, table_path(data_dir, "page_feed"))
 
 
 def unique_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop repeated feed_ids within the repeat window of arrival time."""
-    return (
-        stream.withColumn("received_at", F.col("received_at").cast("timestamp"))
-        .withWatermark("received_at", REPEAT_WINDOW)
-        .dropDuplicatesWithinWatermark(["feed_id"])
-    )
+    """Each feed_id once; copies of a delivery hold the same values."""
+    return stream.dropDuplicates(["feed_id"])
 
 
 def _run(stream_df: DataFrame, checkpoint: str, sink, output_mode: str = "append") -> None:
-    query = (
-        stream_df.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with disk_backed_state(stream_df.sparkSession):
+        query = (
+            stream_df.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(sink)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
@@ -178,7 +170,7 @@ def class_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFr
     rows = (
         FD.tag_deliveries(stream)
         .where(F.col("reason").isNull() & (F.col("op") == "upsert") & F.col("extracted_at").isNotNull())
-        .withColumn("scanned_at", F.col("extracted_at").cast("timestamp"))
+        .withColumn("scanned_at", as_timestamp("extracted_at"))
         .withWatermark("scanned_at", LATENESS)
         .dropDuplicatesWithinWatermark(["feed_id"])
     )
@@ -195,34 +187,24 @@ def class_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFr
     emitted = spark.read.schema(
         "w struct<start:timestamp,end:timestamp>, category bigint, n_deliveries bigint, batch_id int"
     ).parquet(final).drop("batch_id")
-    pending = open_windows(spark, checkpoint)
-    out = emitted.unionByName(pending) if pending is not None else emitted
-    return out.select(
+    return emitted.unionByName(open_windows(spark, checkpoint)).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "category", "n_deliveries"
     )
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """Windows still held in the aggregation state of a stopped query.
-
-    Read with Spark's state data source: the windowed aggregation is the
-    stateful operator whose key holds the category.
-    """
-    for operator in range(4):
-        try:
-            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
-        except Exception:
-            continue
-        key = state.schema["key"].dataType
-        if "category" not in key.names:
-            continue
-        window = [f.name for f in key.fields if f.name != "category"][0]
-        return state.select(
-            F.col(f"key.{window}").alias("w"),
-            F.col("key.category").alias("category"),
-            F.col("value.count").cast("bigint").alias("n_deliveries"),
-        )
-    return None
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows still held in the aggregation state of a stopped query."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    saved = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    if saved is None:
+        raise ValueError(f"no aggregation state under {checkpoint}")
+    state = spark.read.format("statestore").option("operatorId", saved.operatorId).load(checkpoint)
+    window = next(f for f in state.schema["key"].dataType.names if f != "category")
+    return state.select(
+        F.col(f"key.`{window}`").alias("w"),
+        F.col("key.category").alias("category"),
+        F.col("value.count").cast("bigint").alias("n_deliveries"),
+    )
 
 
 def stream_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

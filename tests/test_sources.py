@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from pagelens.operators.cleaning import preprocess
+from pagelens.session import run_dir
 from pagelens.sources.files import read_csv_export, write_csv
 
 
@@ -23,11 +24,11 @@ def test_csv_round_trip_keeps_text_whole(spark):
     assert rows[1].body == 'a, "b"\nc' and rows[1].category == 3
     assert rows[2].body == "NA"
     assert rows[3].body is None
-    df = spark.createDataFrame([(1, "a\nb, \"c\""), (2, None), (3, " x ")], "page_id long, body string")
+    df = spark.createDataFrame([(1, "a\nb, \"c\""), (2, None), (3, " x "), (4, "")], "page_id long, body string")
     out = os.path.join(folder, "written")
     write_csv(df, out)
     back = {r.page_id: r.body for r in read_csv_export(spark, out, "unlabelled_pages").collect()}
-    assert back == {1: 'a\nb, "c"', 2: None, 3: " x "}
+    assert back == {1: 'a\nb, "c"', 2: None, 3: " x ", 4: ""}
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "csv"])
@@ -42,6 +43,16 @@ def test_clean_export_keeps_empty_text(spark, odd, fmt):
         clean_and_export(spark, "/nonexistent", ["fina"])
 
 
+def test_csv_and_parquet_exports_are_equal(spark, sf001):
+    from pagelens.plans.pipelines import clean_and_export
+
+    folder = run_dir(spark, "test_export")
+    exports = [clean_and_export(spark, sf001, out_dir=f"{folder}/{fmt}", fmt=fmt) for fmt in ("csv", "parquet")]
+    a, b = ({tuple(r) for r in e.collect()} for e in exports)
+    assert a == b and any('"' in r[4] for r in a) and any(r[4] == "" for r in a)
+    assert "category" not in spark.read.parquet(f"{folder}/parquet/pages/split=test").columns
+
+
 def test_preprocess_levels(spark):
     df = spark.createDataFrame([(1, '{"STF não deu provimento"}')], "page_id long, body string")
     row = preprocess(preprocess(df, "BASICA"), "Completa").collect()[0]

@@ -1,7 +1,6 @@
 """Feed streams: batch boundaries and restarts do not change the results."""
 
 import os
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +9,19 @@ from pagelens.session import run_dir
 from pagelens.streaming import feed as streams
 
 
-@pytest.fixture(scope="module")
-def split_feed(spark, sf001):
-    """The feed written as three files in arrival order, one micro-batch each."""
-    base = spark.conf.get("spark.checkpoint.dir").replace("file:", "")
-    folder = tempfile.mkdtemp(prefix="feed-", dir=base)
+@pytest.fixture(scope="module", params=["in order", "reversed"])
+def split_feed(request, spark, sf001):
+    """A data folder whose feed is a folder of three files, one micro-batch each,
+    oldest or newest deliveries first."""
+    folder = os.path.join(run_dir(spark, "test_feed").replace("file:", ""), "page_feed.parquet")
+    os.makedirs(folder)
     feed = pq.read_table(os.path.join(sf001, "page_feed.parquet")).sort_by("received_at")
-    n = feed.num_rows
-    for i in range(3):
-        part = feed.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3)
-        pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
+    edges = [i * feed.num_rows // 3 for i in range(4)]
+    order = range(3) if request.param == "in order" else range(2, -1, -1)
+    for seconds, i in enumerate(order):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(feed.slice(edges[i], edges[i + 1] - edges[i]), path)
+        os.utime(path, (1_700_000_000 + seconds,) * 2)  # a stream takes the oldest file first
     return folder
 
 
@@ -49,7 +51,20 @@ def test_clean_feed_restart_writes_nothing_twice(spark, split_feed):
     assert len({r[0] for r in first}) == len(first)
 
 
+def test_clean_feed_independent_of_batches(spark, sf001, split_feed):
+    many = streams.clean_feed(spark, streams.read_feed_stream(spark, split_feed, files_per_batch=1), run_dir(spark, "test_clean"))
+    assert _sorted(streams.stream_clean_feed(spark, sf001)) == _sorted(many)
+
+
+def test_jobs_read_a_feed_stored_as_a_folder(spark, sf001, split_feed):
+    folder = os.path.dirname(split_feed)
+    for job in (streams.stream_page_state, streams.stream_class_counts):
+        assert _sorted(job(spark, folder)) == _sorted(job(spark, sf001))
+
+
 def test_class_counts_independent_of_batches(spark, sf001, split_feed):
+    if "part-0" != sorted(os.listdir(split_feed), key=lambda f: os.path.getmtime(os.path.join(split_feed, f)))[0][:6]:
+        pytest.skip("months-old scans are past the allowance of this job")
     one = streams.stream_class_counts(spark, sf001)
     many = streams.class_counts(spark, streams.read_feed_stream(spark, split_feed, files_per_batch=1),
                                 run_dir(spark, "test_counts"))
