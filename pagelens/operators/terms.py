@@ -13,7 +13,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pagelens.functions import text as X
 
@@ -75,59 +74,24 @@ def ngrams(tokens: str, n: int) -> F.Column:
 # ---------------------------------------------------------------------------
 
 
-def heavy_hitter_candidates(df: DataFrame, text: str, capacity: int) -> DataFrame:
-    """Misra-Gries summaries of the whitespace tokens of ``text``, per task.
-
-    Each task keeps at most ``capacity`` counters; when a batch pushes it over,
-    every counter is reduced by the (capacity+1)-th largest value (the merge
-    rule of mergeable summaries). Summing the per-task summaries underestimates
-    each term's frequency by at most total_tokens / (capacity + 1). Memory per
-    task is bounded by ``capacity`` plus one Arrow batch.
-    """
-    schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("est", T.LongType())])
-
-    def summarize(batches):
-        from collections import Counter
-
-        import pandas as pd
-
-        summary: Counter = Counter()
-        for pdf in batches:
-            batch = Counter()
-            for t in pdf[text].dropna():
-                batch.update(t.split())
-            summary.update(batch)
-            if len(summary) > capacity:
-                cut = sorted(summary.values(), reverse=True)[capacity]
-                summary = Counter({k: v - cut for k, v in summary.items() if v > cut})
-        yield pd.DataFrame({"term": list(summary.keys()), "est": list(summary.values())}, columns=["term", "est"])
-
-    return df.select(text).mapInPandas(summarize, schema)
-
-
 def approx_top_terms(
     df: DataFrame, text: str, n: int = 20, phi: float = 0.005, eps: float = 0.001
 ) -> DataFrame:
     """Heavy-hitter terms of a whitespace-tokenized text column.
 
-    Candidates come from per-task Misra-Gries summaries with 1/eps counters
-    (bounded memory); only candidates whose summed estimate reaches
-    (phi - eps) x total can hold more than phi of all tokens, so at most
-    1/(phi - eps) terms remain. Their counts are then taken exactly in one
-    filtered pass, so every returned frequency is exact (well within eps x
-    total) and the ranking among candidates is exact.
+    Candidates come from Spark's frequent-items sketch, which tracks many more than
+    1/eps terms in bounded memory. At most 1/phi terms can hold more than ``phi`` of
+    all tokens, and the sketch lists twice as many. Their counts are then taken
+    exactly in one filtered pass, so every returned frequency is exact.
     """
-    total_df = df.agg(F.coalesce(F.sum(X.count_tokens(text)), F.lit(0)).alias("t"))
-    total = total_df.collect()[0]["t"]
-    capacity = int(1 / eps)
-    sums = heavy_hitter_candidates(df, text, capacity).groupBy("term").agg(F.sum("est").alias("est"))
-    threshold = (phi - eps) * total
-    limit = int(1 / (phi - eps)) + 1
-    cand = [r["term"] for r in sums.where(F.col("est") >= threshold).limit(limit + 1).collect()]
+    tokens = df.select(F.explode(X.whitespace_tokens(text)).alias("term"))
+    listed, tracked = F.lit(int(2 / phi)), F.lit(int(10 / eps))
+    found, total = tokens.agg(F.call_function("approx_top_k", "term", listed, tracked), F.count("*")).first()
+    cand = [r["item"] for r in found or []]
     if not cand:
         return df.sparkSession.createDataFrame([], "rank int, term string, freq_estimate bigint")
-    tokens = df.select(F.explode_outer(X.whitespace_tokens(text)).alias("term")).where(F.col("term").isin(cand))
-    exact = tokens.groupBy("term").agg(F.count("*").alias("freq_estimate"))
+    exact = tokens.where(F.col("term").isin(cand)).groupBy("term").agg(F.count("*").alias("freq_estimate"))
+    exact = exact.where(F.col("freq_estimate") >= (phi - eps) * total)
     ranked = top_n(exact, n, freq="freq_estimate")
     return ranked.select("rank", "term", F.col("freq_estimate").cast("bigint"))
 
@@ -150,6 +114,14 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count("*").cast("bigint").alias("df"))
 
 
+def join_terms(tf: DataFrame, terms: DataFrame, key: Sequence[str], parts: int = 8) -> DataFrame:
+    """Join page terms with figures per term. A word found on nearly every page
+    would send a row per page to one task, so each term is spread over ``parts``."""
+    spread = tf.withColumn("__part", F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
+    copies = terms.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return spread.join(copies, ["term", "__part"]).drop("__part")
+
+
 def bag_of_words(df: DataFrame, tokens: str, min_df: int = 2, max_df: float = 0.95) -> DataFrame:
     """``(page_id, term, tf, df)`` for terms held by at least ``min_df`` pages
     and at most ``max_df`` x N pages."""
@@ -158,7 +130,7 @@ def bag_of_words(df: DataFrame, tokens: str, min_df: int = 2, max_df: float = 0.
     vocab = document_frequency(tf).where((F.col("df") >= min_df) & (F.col("df") <= max_df * n_pages))
     # The vocabulary grows with the corpus: a shuffle join, which adaptive
     # execution turns into a broadcast at run time when it proves small.
-    return tf.join(vocab, "term").select("page_id", "term", "tf", "df")
+    return join_terms(tf, vocab, ["page_id"]).select("page_id", "term", "tf", "df")
 
 
 def idf_table(train_tf: DataFrame, n_pages) -> DataFrame:
@@ -174,10 +146,10 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame, key: Sequence[str] = ("page_id"
     """Join term counts with idf (terms outside the vocabulary drop out) and
     L2-normalize tf x idf within each page; a zero norm gives 0.0."""
     key = list(key)
-    joined = tf.join(idf.select("term", "idf"), "term").withColumn("__x", F.col("tf") * F.col("idf"))
-    norms = joined.groupBy(*key).agg(F.sqrt(F.sum(F.col("__x") * F.col("__x"))).alias("__norm"))
+    joined = join_terms(tf, idf.select("term", "idf"), key).withColumn("__x", F.col("tf") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("__x") * F.col("__x")).over(Window.partitionBy(*key)))
     return (
-        joined.join(norms, key)
+        joined.withColumn("__norm", norm)
         .withColumn("weight", F.coalesce(F.try_divide(F.col("__x"), F.when(F.col("__norm") > 0, F.col("__norm"))), F.lit(0.0)))
         .drop("__x", "__norm")
     )

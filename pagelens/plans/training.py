@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,6 +133,36 @@ def f1_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.f1_table(confusion_matrix(spark, data_dir))
 
 
+def misclassified_pages(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
+                        out_dir: str | None = None) -> DataFrame:
+    """Training pages that the baseline classifier gets wrong without having seen them.
+
+    Each fold is predicted by a model fitted on the others. Returns the wrong pages
+    with the probabilities of the predicted and the true class, and writes how often
+    each pair of classes is confused under ``<out>/confused``.
+    """
+    folded = _folded_training(spark, data_dir, k, seed, "misclassified")
+    out, wrong = out_dir or run_dir(spark, "misclassified"), []
+    chance = vector_to_array("probability")
+    for fold in range(k):
+        fitted = M.fit(folded.where(F.col("fold") != fold), "logreg", seed)
+        scored = M.predict(fitted, folded.where(F.col("fold") == fold))
+        wrong.append(
+            scored.where(F.col("predicted") != F.col("category")).select(
+                "page_id",
+                F.col("fold").cast("int").alias("fold"),
+                F.col("category").alias("true_category"),
+                F.col("predicted").alias("predicted_category"),
+                F.get(chance, F.col("predicted").cast("int")).alias("probability"),
+                F.coalesce(F.get(chance, F.col("category").cast("int")), F.lit(0.0)).alias("true_probability"),
+            )
+        )
+    pages = materialize(reduce(DataFrame.unionByName, wrong), os.path.join(out, "pages"))
+    pairs = pages.groupBy("true_category", "predicted_category").agg(F.count("*").alias("n_pages"))
+    pairs.orderBy(F.desc("n_pages")).write.mode("overwrite").parquet(os.path.join(out, "confused"))
+    return pages
+
+
 def cross_validate_classifiers(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
                                models=M.MODELS, parallelism: int = 4) -> DataFrame:
     """Per-fold macro and weighted F1 of each model type, with mean and spread.

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,7 +169,6 @@ def test_word_vectors_laws(spark, sf001):
 
 
 def test_exact_quantiles_match_numpy(spark):
-    import numpy as np
 
     rng = np.random.default_rng(5)
     # Made-up values: one large group, one small, one single-valued; repeats included.
@@ -191,3 +191,40 @@ def test_tfidf_idf_formula(spark, sf001):
     for r in rows[:2000]:
         assert r.idf == pytest.approx(math.log((n + 1) / (df[r.term] + 1)))
         assert r.tf >= 1
+
+
+def test_misclassified_pages_are_those_off_the_diagonal(spark, sf001):
+    wrong = training.misclassified_pages(spark, sf001).collect()
+    assert wrong and len({r.page_id for r in wrong}) == len(wrong)
+    assert all(0 <= r.true_probability <= r.probability <= 1 for r in wrong)
+    first = Counter((r.true_category, r.predicted_category) for r in wrong if r.fold == 0)
+    matrix = training.confusion_matrix(spark, sf001).collect()
+    assert first == {(r.true_category, r.predicted_category): r.n_pages for r in matrix if r.n_pages and r.true_category != r.predicted_category}
+
+
+def test_ranks_and_quantiles_without_shuffle_reuse(spark):
+    """Both read their partitions twice, and must see the same ones."""
+    from pagelens.operators.common import rank_within
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(500_000).select("id", (F.col("id") % 2).alias("g"), F.xxhash64("id").alias("h"), F.lit("more").alias("extra"))
+        ranked = rank_within(rows, ["g"], ["h", "id"]).groupBy("g").agg(
+            F.min("rank"), F.max("rank"), F.count_distinct("rank"), F.max("h").alias("h"), F.max_by("h", "rank").alias("last")
+        )
+        assert all(tuple(r)[1:4] == (1, 250_000, 250_000) and r.h == r["last"] for r in ranked.collect())
+        values = spark.range(500_001).select((F.xxhash64("id") / 1e6).alias("value"), F.lit(1).alias("c"))
+        got = PR.exact_quantiles(values, [], {"a": 0.25, "b": 0.5}).first()
+        assert [got.a, got.b] == pytest.approx(np.quantile(values.toPandas()["value"], [0.25, 0.5]).tolist())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_frequent_terms_are_spread(spark):
+    """One term on every page gets the right weights from several tasks."""
+    from pagelens.operators import terms as TM
+
+    tf = spark.range(2000).select(F.col("id").alias("page_id"), F.explode(F.array(F.lit("the"), F.concat(F.lit("w"), "id"))).alias("term"), F.lit(1).alias("tf"))
+    rows = TM.join_terms(tf, TM.document_frequency(tf), ["page_id"]).withColumn("task", F.xxhash64("page_id") % 8)
+    the = rows.where("term = 'the'").agg(F.count("*"), F.min("df"), F.count_distinct("task")).first()
+    assert the[0] == 2000 and the[1] == 2000 and the[2] > 1
