@@ -4,20 +4,11 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
-from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelens.session import materialize, run_dir
-
-# Without fallocate, a small state store takes no disk in advance.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
-
+from pagelens.session import disk_backed_state, materialize, run_dir
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; null becomes empty."""
@@ -30,18 +21,6 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _disk_backed_state(spark: SparkSession):
-    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
-    for k, v in STATE_STORE.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
 def remember(arrivals: DataFrame, folder: str) -> DataFrame:
     """Feed a stream of (doc_id, digest, locator) into keyed state, and return
     what it holds: (digest, keep_id, locator, group_size).
@@ -61,7 +40,7 @@ def remember(arrivals: DataFrame, folder: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select("digest", "kept.*", "group_size").write.mode("overwrite").parquet(f"{folder}/changes/batch={batch_id}")
 
-    with _disk_backed_state(arrivals.sparkSession):
+    with disk_backed_state(arrivals.sparkSession):
         query = (
             held.writeStream.outputMode("update")
             .option("checkpointLocation", f"{folder}/state")
