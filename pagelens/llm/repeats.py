@@ -10,6 +10,9 @@ ranked again further on, up to the threshold. Two things keep this affordable:
   window, the one whose next ``SEED_BYTES`` hash lowest. Equal windows have equal
   anchors, so a window whose anchor is unique is unique too. Windows with one
   anchor in common follow each other and travel as one run.
+
+A passage that very many documents share would bring all its positions to one task.
+So each task first settles what its own rows decide, and sends few rows per passage.
 """
 
 from __future__ import annotations
@@ -31,6 +34,11 @@ SEED_BYTES = 44
 # Bytes hashed at a time; a longer text is taken in overlapping stretches.
 STRETCH = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
+# Different runs around one anchor that a buffer sends to be compared with others.
+# Two are enough to show that an anchor repeats; the rest is then known to.
+SENT_RUNS = 8
+# What is known of a row before the shuffle.
+UNKNOWN, REPEATS, OPEN = range(3)
 
 
 @lru_cache(2)
@@ -87,10 +95,33 @@ def _stretches(ids: list, texts: list[bytes], length: int) -> Iterator[tuple[byt
         yield b"".join(buffer), parts
 
 
+def _ordered(doc_id: np.ndarray, start: np.ndarray, *rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of rows by rank and position, where in it a new rank begins, and
+    which of the ordered rows come later than the first with their rank."""
+    order = np.lexsort((start, doc_id, *rank[::-1]))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([np.diff(r[order]) != 0 for r in rank], axis=0)
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return order, new, (doc_id[order] != doc_id[first]) | (start[order] != start[first])
+
+
+def _known_runs(seed: np.ndarray, whole: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """What the runs of one buffer tell about each other: REPEATS if the whole run
+    comes up earlier in it, OPEN if its anchor repeats beyond SENT_RUNS others."""
+    order, new, later = _ordered(doc_id, start, seed, whole)
+    kinds = np.cumsum(new)
+    change = np.r_[True, np.diff(seed[order]) != 0]
+    before = np.maximum.accumulate(np.where(change, kinds, 0))
+    known = np.empty(len(order), np.int8)
+    known[order] = np.where(later, REPEATS, np.where(kinds - before >= SENT_RUNS, OPEN, UNKNOWN))
+    return known
+
+
 def _runs(texts: DataFrame, length: int) -> DataFrame:
-    """(seed, whole, doc_id, start, windows): runs of windows with a common anchor,
-    with the ranks of the anchor's next bytes and of all bytes in the run."""
-    names = ["seed", "whole", "doc_id", "start", "windows"]
+    """(seed, whole, doc_id, start, windows, known): runs of windows with a common
+    anchor, with the ranks of the anchor's next bytes and of all bytes in the run.
+    Where something is known, a position replaces the seed, which spreads the rows."""
+    names = ["seed", "whole", "doc_id", "start", "windows", "known"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,19 +140,30 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
                 part = np.searchsorted(at, start, "right") - 1
                 inside = start <= (at + size - length)[part]
                 start, end, part = start[inside], end[inside], part[inside]
-                whole = second.of(start, end - 1 + length)
-                columns = [grams[anchor[start]].view(np.int64), whole.view(np.int64), doc_id[part], start - at[part] + shift[part], end - start]
+                seed, whole = grams[anchor[start]].view(np.int64), second.of(start, end - 1 + length).view(np.int64)
+                place = start - at[part] + shift[part]
+                known = _known_runs(seed, whole, doc_id[part], place)
+                columns = [np.where(known, doc_id[part] + place, seed), whole, doc_id[part], place, end - start, known]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return texts.mapInArrow(run, "seed bigint, whole bigint, doc_id bigint, start bigint, windows bigint")
+    return texts.mapInArrow(run, "seed bigint, whole bigint, doc_id bigint, start bigint, windows bigint, known tinyint")
 
 
 def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """(near, next, doc_id, start) of the windows listed in ``spans``: the ranks of
-    a window's two halves."""
-    half = length // 2
+    """(near, next, doc_id, start, known) of the windows listed in ``spans``: the
+    ranks of a window's two halves. Where a window is known to repeat, a position
+    replaces the first rank."""
+    half, names = length // 2, ["near", "next", "doc_id", "start", "known"]
+
+    def settled(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        near, then, doc_id, start = map(np.concatenate, zip(*parts))
+        order, _, later = _ordered(doc_id, start, near, then)
+        known = np.empty(len(order), np.int8)
+        known[order] = np.where(later, REPEATS, UNKNOWN)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.where(known, doc_id + start, near), then, doc_id, start, known)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts = 0, []
         for batch in batches:
             for doc_id, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], lists(batch["spans"])):
                 if not len(spans):
@@ -136,10 +178,15 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
                     data = np.frombuffer(text[at : at + STRETCH], np.uint8)
                     near = Hashes(data, BASES[0]).of(own, own + half).view(np.int64)
                     then = Hashes(data, BASES[1]).of(own + half, own + length).view(np.int64)
-                    columns = [near, then, np.full(len(own), doc_id, np.int64), own + at]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["near", "next", "doc_id", "start"])
+                    parts.append((near, then, np.full(len(own), doc_id, np.int64), own + at))
+                    held += len(own)
+                    if held >= STRETCH // 4:
+                        yield settled(parts)
+                        held, parts = 0, []
+        if parts:
+            yield settled(parts)
 
-    return texts.mapInArrow(run, "near bigint, next bigint, doc_id bigint, start bigint")
+    return texts.mapInArrow(run, "near bigint, next bigint, doc_id bigint, start bigint, known tinyint")
 
 
 # A span is a start with a number of windows, which is at most ``length``.
@@ -164,14 +211,15 @@ def _by_document(spans: DataFrame, texts: DataFrame) -> DataFrame:
 def _later(*rank: str) -> F.Column:
     """Whether a row's bytes start earlier too, where ``rank`` stands for them. A
     document that is listed twice is no earlier than itself."""
-    order = Window.partitionBy(*rank).orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
-    return (F.first("doc_id").over(order) != F.col("doc_id")) | (F.first("start").over(order) != F.col("start"))
+    order = Window.partitionBy("known", *rank).orderBy("doc_id", "start").rowsBetween(Window.unboundedPreceding, 0)
+    later = (F.first("doc_id").over(order) != F.col("doc_id")) | (F.first("start").over(order) != F.col("start"))
+    return F.when(F.col("known") == UNKNOWN, later).otherwise(F.col("known") == REPEATS)
 
 
 def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     """(doc_id, span, repeats) of the runs whose anchor occurs more than once. With
     ``repeats`` the whole run came up before; without, single windows may have."""
-    order = Window.partitionBy("seed").orderBy("whole", "doc_id", "start")
+    order = Window.partitionBy("known", "seed").orderBy("whole", "doc_id", "start")
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = _runs(texts, length).select(
         "*",
@@ -181,7 +229,7 @@ def _repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     )
     # A run may repeat as a whole. The first of its kind may still share single
     # windows with runs of another kind around the same anchor.
-    runs = ranked.where(F.col("repeats") | (F.col("lowest") != F.col("highest"))).select(
+    runs = ranked.where(F.col("repeats") | (F.col("known") == OPEN) | (F.col("lowest") != F.col("highest"))).select(
         "doc_id", _packed("start", F.col("windows")).alias("span"), "repeats"
     )
     return materialize(runs, f"{run_dir(texts.sparkSession, 'repeats')}/runs")
