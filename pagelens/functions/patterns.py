@@ -59,6 +59,13 @@ TOKEN = rf"[^{WS}]+"
 # A run of white space.
 WS_RUN = rf"[{WS}]+"
 
+# White space with exactly one line break in it, before a lower-case letter and not
+# after the end of a sentence: a line wrapped in mid-sentence. In the second form the
+# break follows a hyphenated letter.
+_ONE_BREAK = rf"[{WS}&&[^\n]]*\n[{WS}&&[^\n]]*(?=\p{{Ll}})"
+WRAPPED = rf"(?<=[^{WS}.!?:;]){_ONE_BREAK}"
+WRAPPED_HYPHEN = rf"(?<=\p{{L}}-){_ONE_BREAK}"
+
 # Runs of sentence marks.
 SENTENCE = r"[.!?]+"
 

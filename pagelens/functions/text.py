@@ -57,6 +57,11 @@ def remove_folio_refs(col: str | Column) -> Column:
     return F.regexp_replace(_c(col), F.lit(P.FOLIO), F.lit(" "))
 
 
+def rejoin_lines(col: str | Column) -> Column:
+    """Undo line breaks in mid-sentence: one space instead, or none after a hyphen."""
+    return F.regexp_replace(F.regexp_replace(_c(col), F.lit(P.WRAPPED_HYPHEN), F.lit("")), F.lit(P.WRAPPED), F.lit(" "))
+
+
 def blank_ocr_noise(col: str | Column) -> Column:
     """Replace every character outside the kept alphabet by one space."""
     return F.regexp_replace(_c(col), F.lit(P.OCR_NOISE), F.lit(" "))

@@ -166,3 +166,29 @@ def mean_weight_by_class(weights: DataFrame, pages: DataFrame, k: int, label: st
     means = per.join(F.broadcast(sizes), label).withColumn("mean_weight", F.col("__sum") / F.col("__pages"))
     ranked = top_n_by(means, [label], k, freq="mean_weight")
     return ranked.select(label, "rank", "term", "mean_weight", "n_docs")
+
+
+def _spelling_keys(term: str) -> F.Column:
+    """The term, and the term without each of its characters."""
+    whole = F.col(term)
+    without = lambda i: F.concat(F.substring(whole, 1, i - 1), F.substring(whole, i + 1, F.char_length(whole)))
+    return F.array_union(F.array(whole), F.transform(F.sequence(F.lit(1), F.char_length(whole)), without))
+
+
+def spelling_variants(counts: DataFrame, min_length: int = 6, ratio: int = 10) -> DataFrame:
+    """Terms that are one edit away from a term at least ``ratio`` times as frequent.
+
+    ``counts`` has term and freq. Returns (term, freq, likely_term, likely_freq) with
+    the most frequent such term, ties to the first in code point order. Terms one
+    edit apart agree once a character is left out of one or both, so they meet in
+    a join on those keys and are then checked exactly.
+    """
+    rare = counts.where(F.char_length("term") >= min_length).select("term", "freq", F.explode(_spelling_keys("term")).alias("key"))
+    known = counts.where((F.col("freq") >= ratio) & (F.char_length("term") >= min_length - 1)).select(
+        F.col("term").alias("likely_term"), F.col("freq").alias("likely_freq"), F.explode(_spelling_keys("term")).alias("key")
+    )
+    near = rare.join(known, "key").where(
+        (F.col("likely_freq") >= ratio * F.col("freq")) & (F.levenshtein("term", "likely_term") == 1)
+    )
+    best = near.groupBy("term", "freq").agg(F.min(F.struct((-F.col("likely_freq")).alias("f"), "likely_term")).alias("b"))
+    return best.select("term", "freq", F.col("b.likely_term").alias("likely_term"), (-F.col("b.f")).alias("likely_freq"))

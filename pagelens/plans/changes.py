@@ -7,7 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagelens.functions import text as X
 from pagelens.operators import feed as FD
+from pagelens.operators import history as H
+from pagelens.operators.drift import divergence
+from pagelens.operators.terms import term_counts
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
 from pagelens.sources.tables import as_timestamp
@@ -82,6 +86,43 @@ def upsert_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserted_pages(spark, data_dir)
 
 
+def page_history(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
+    """Add the corpus, the feed and the corrections to the change log in folder
+    ``log`` (default: a new one), and return every version of every page."""
+    new = H.changes(S.labelled_pages(spark, data_dir), _valid_feed(spark, data_dir), S.corrections(spark, data_dir))
+    return H.versions(H.record(new, log or os.path.join(run_dir(spark, "page_history"), "log")))
+
+
+def page_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past state of each page, with the time it was valid."""
+    return page_history(spark, data_dir)
+
+
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's deliveries are from the corpus, in classes and in words."""
+    corpus = S.labelled_pages(spark, data_dir)
+    fed = _valid_feed(spark, data_dir).where(F.col("op") == "upsert")
+    fed = fed.withColumn("month", F.trunc(F.to_date("received_at"), "month"))
+    known = F.col("category").isin(list(FD.VALID_CORRECTION_CLASSES))
+
+    def terms(pages: DataFrame, *group: str) -> DataFrame:
+        cleaned = X.with_full_clean(pages, "body", "full").select(*group, X.whitespace_tokens("full").alias("tokens"))
+        return term_counts(cleaned, "tokens", group, doc_counts=False).withColumnRenamed("freq", "n")
+
+    classes = divergence(
+        fed.where(known).groupBy("month", "category").agg(F.count("*").alias("n")),
+        corpus.where(known).groupBy("category").agg(F.count("*").alias("n")),
+        "month", "category",
+    )
+    words = divergence(terms(fed, "month"), terms(corpus), "month", "term")
+    months = fed.groupBy("month").agg(F.count("*").alias("n_deliveries"), F.count_if(known).alias("n_labelled"))
+    return (
+        months.join(classes.select("month", F.col("shift").alias("class_shift")), "month", "left")
+        .join(words.withColumnRenamed("shift", "term_shift"), "month", "left")
+        .select("month", "n_deliveries", "n_labelled", "class_shift", "term_shift", "unseen_share")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the change-data jobs.
 # ---------------------------------------------------------------------------

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagelens.functions import patterns as P
 from pagelens.functions import text as X
 from pagelens.functions.stopwords import NEGATION_WORDS, cleaning_stopwords
 from pagelens.operators import features as FT
+from pagelens.operators.common import fence
 from pagelens.plans.inputs import consolidated
 from pagelens.sources import tables as S
 
@@ -128,3 +130,11 @@ def strip_boilerplate(spark: SparkSession, data_dir: str, min_share: float = 0.0
 
     pages = X.with_unwrapped(_labelled(spark, data_dir), "body", "text")
     return strip(pages, "text", min_share)
+
+
+def rejoin_wrapped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text without boilerplate whose sentences run on over wrapped lines."""
+    pages = fence(strip_boilerplate(spark, data_dir).select("page_id", X.repaired("text").alias("text")))
+    return pages.select(
+        "page_id", X.rejoin_lines("text").alias("text"), F.regexp_count("text", F.lit(P.WRAPPED)).cast("int").alias("joined_breaks")
+    )

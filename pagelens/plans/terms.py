@@ -10,6 +10,7 @@ from pagelens.functions import text as X
 from pagelens.operators import features as FT
 from pagelens.operators import terms as TM
 from pagelens.plans.inputs import consolidated, stored_training_rows, training_rows, valid_pages
+from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
 
 
@@ -142,3 +143,11 @@ def smote_oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
     train, train_tf, idf = _tfidf_parts(spark, data_dir)
     weights = TM.tfidf_weights(train_tf, idf, key=("page_id", "category")).select("page_id", "term", "weight")
     return smote(weights, train.select("page_id", "category"), seed)
+
+
+def ocr_spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 6, ratio: int = 10) -> DataFrame:
+    """Rare spellings with the frequent word they most likely stand for."""
+    cleaned = X.with_full_clean(S.labelled_pages(spark, data_dir), "body", "full")
+    counts = TM.term_counts(cleaned.select(X.whitespace_tokens("full").alias("tokens")), "tokens", doc_counts=False)
+    words = materialize(counts.where(F.col("term").rlike(r"^\p{L}+$")), f"{run_dir(spark, 'spelling')}/words")
+    return TM.spelling_variants(words, min_length, ratio)

@@ -15,11 +15,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
 from pagelens.operators import feed as FD
+from pagelens.operators import models as M
+from pagelens.plans.inputs import stored_training_rows
 from pagelens.session import disk_backed_state, run_dir
 from pagelens.sources.tables import FEED_SCHEMA, as_timestamp, table_path
 
@@ -245,3 +249,43 @@ def term_counts(spark: SparkSession, stream: DataFrame, out_dir: str) -> DataFra
 def stream_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running cleaned-term counts per category over the feed."""
     return term_counts(spark, _feed(spark, data_dir), run_dir(spark, "stream_term_counts"))
+
+
+# ---------------------------------------------------------------------------
+# Classification on arrival
+# ---------------------------------------------------------------------------
+
+
+def classify_feed(spark: SparkSession, stream: DataFrame, model: str, out_dir: str) -> DataFrame:
+    """Predict the type of every valid upsert without a category.
+
+    ``model`` is the folder of a fitted classifier, so a restart goes on with the same
+    one. Each micro-batch writes its predictions under ``<out>/predictions``. Returns
+    all of them: feed_id, page_id, received_at, category and its probability.
+    """
+    fitted = PipelineModel.load(model)
+    rows = (
+        FD.tag_deliveries(unique_deliveries(stream))
+        .where(F.col("reason").isNull() & (F.col("op") == "upsert") & F.col("category").isNull())
+        .select("feed_id", "page_id", as_timestamp("received_at").alias("received_at"), "body")
+    )
+    predictions = os.path.join(out_dir, "predictions")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        scored = M.predict(fitted, X.with_full_clean(batch, "body", "body_full"))
+        chance = F.get(vector_to_array("probability"), F.col("predicted").cast("int"))
+        scored.select(
+            "feed_id", "page_id", "received_at", F.col("predicted").alias("category"), chance.alias("probability")
+        ).write.mode("overwrite").parquet(_batch_path(predictions, batch_id))
+
+    _run(rows, os.path.join(out_dir, "checkpoint"), sink)
+    schema = "feed_id bigint, page_id bigint, received_at timestamp, category bigint, probability double, batch_id int"
+    return spark.read.schema(schema).parquet(predictions).drop("batch_id")
+
+
+def stream_classify_feed(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Page types of the unlabelled deliveries, by a classifier fitted on the corpus."""
+    out = run_dir(spark, "stream_classify_feed")
+    model = os.path.join(out, "model")
+    M.fit(stored_training_rows(spark, data_dir, "stream_classify_feed"), "logreg", seed).write().save(model)
+    return classify_feed(spark, _feed(spark, data_dir), model, out)
