@@ -1,4 +1,4 @@
-"""Building blocks shared by the operators: bounded broadcasts and ranks."""
+"""Building blocks shared by the operators: filters by a list of values, and ranks."""
 
 from __future__ import annotations
 
@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from pagelens.session import shared_dir
 
-# Largest domain (label list, keep list, candidate set) inlined as a literal.
+# Most values that are written into a filter; more of them are joined.
 MAX_LITERAL_VALUES = 10_000
 
 
-def bounded_values(df: DataFrame, col: str, limit: int = MAX_LITERAL_VALUES) -> list:
-    """Distinct values of a small parameter table, checked to be small.
+def keep_listed(df: DataFrame, col: str, listed: DataFrame, literal: int = MAX_LITERAL_VALUES) -> DataFrame:
+    """Rows of ``df`` whose ``col`` occurs in the one column of ``listed``.
 
-    Raises ValueError when the table holds more than ``limit`` distinct values,
-    so a literal ``isin`` list never grows with the data unnoticed.
+    Up to ``literal`` values become an ``IN`` list, which reaches the Parquet scan;
+    a longer list is joined, with the same result.
     """
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{col}: more than {limit} distinct values; join instead")
-    return [r[0] for r in rows]
+    values = listed.distinct().limit(literal + 1).collect()
+    if len(values) <= literal:
+        return df.where(F.col(col).isin([v[0] for v in values]))
+    return df.join(listed.toDF(col), col, "left_semi").select(df.columns)
 
 
 def round_half_even(col: Column | str, digits: int) -> Column:

@@ -1,9 +1,8 @@
 """Label-domain operators: filtering, naming and class balance.
 
 The label domain is a small table ``(category, name, plain_name, position)``.
-It is read once, checked to be small and inlined (as an ``IN`` list the
-Parquet scan can push down, or as a broadcast side), so no operator here
-shuffles the page table to consult it.
+It is inlined as an ``IN`` list, which the Parquet scan can push down, or joined;
+Spark broadcasts a table of that size, so the pages aren't shuffled to consult it.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelens.operators.common import bounded_values, round_half_even
+from pagelens.operators.common import keep_listed, round_half_even
 
 UNKNOWN = -1
 CLASSES = (0, 1, 2, 3, 4)
@@ -22,8 +21,7 @@ def filter_valid_labels(pages: DataFrame, domain: DataFrame, label: str = "categ
 
     Null labels and codes outside the domain are dropped.
     """
-    values = bounded_values(domain, "category")
-    return pages.where(F.col(label).isin(values))
+    return keep_listed(pages, label, domain.select("category"))
 
 
 def drop_unlabelled(pages: DataFrame, unknown: int = UNKNOWN, label: str = "category") -> DataFrame:

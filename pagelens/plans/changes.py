@@ -14,6 +14,7 @@ from pagelens.operators.drift import divergence
 from pagelens.operators.terms import term_counts
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
+from pagelens.sources import versioned
 from pagelens.sources.tables import as_timestamp
 
 
@@ -67,23 +68,31 @@ def page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.withColumn("received_at", as_timestamp("received_at"))
 
 
-def upserted_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge valid deliveries into the curated corpus in one write, report
-    pages inserted, updated and deleted, and return the merged corpus.
+def merge_feed(deliveries: DataFrame, table: str, corpus: DataFrame) -> DataFrame:
+    """Merge deliveries into the curated table in folder ``table``, and return its pages.
 
-    The merge depends only on the corpus and the set of deliveries, so
-    re-applying deliveries already merged changes nothing.
+    A table that doesn't exist yet starts from ``corpus``. Each merge is one commit
+    (see ``pagelens.sources.versioned``). How many pages it inserted, updated and
+    deleted is written under ``<table>/reports``. Deliveries that were merged before
+    change nothing, whatever came since.
     """
-    out = out_dir or run_dir(spark, "feed_upsert")
-    corpus = S.labelled_pages(spark, data_dir)
-    latest = FD.latest_delivery(_valid_feed(spark, data_dir))
-    FD.merge_counts(corpus, latest).write.mode("overwrite").parquet(os.path.join(out, "report"))
-    return materialize(FD.upsert_pages(corpus, latest), os.path.join(out, "corpus"))
-
-
-def upsert_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled corpus after merging the feed."""
-    return upserted_pages(spark, data_dir)
+    spark = deliveries.sparkSession
+    tagged = FD.tag_deliveries(FD.distinct_deliveries(deliveries)).where(F.col("reason").isNull())
+    before = versioned.newest(spark, table)
+    curated = spark.read.parquet(before[1]) if before else FD.as_curated(corpus)
+    version = before[0] + 1 if before else 1
+    versioned.commit(FD.merge_deliveries(curated, FD.latest_delivery(tagged)), table, version)
+    merged = spark.read.parquet(versioned.newest(spark, table)[1])
+    counts = [F.count_if(F.col("change") == c).alias(c) for c in ("inserted", "updated", "deleted")]
+    merged.agg(*counts).write.mode("overwrite").parquet(os.path.join(table, "reports", f"version={version}"))
+    pages = merged.where(~F.col("withdrawn"))
+    return pages.select("page_id", "body", "category", "source", as_timestamp("received_at").alias("updated_at"))
+
+
+def upsert_feed_pages(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """The labelled corpus after merging the feed into the curated table in folder
+    ``table`` (default: a new one)."""
+    return merge_feed(S.feed(spark, data_dir), table or os.path.join(run_dir(spark, "feed_upsert"), "pages"), S.labelled_pages(spark, data_dir))
 
 
 def page_history(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:

@@ -19,7 +19,6 @@ from pagelens.functions import text as X
 from pagelens.operators import labels as L
 from pagelens.operators import profiling as PR
 from pagelens.operators import terms as TM
-from pagelens.operators.common import bounded_values
 from pagelens.plans import reports as R
 from pagelens.plans import terms as TP
 from pagelens.plans.inputs import valid_pages
@@ -33,7 +32,7 @@ from pagelens.sources.files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_pag
 # ---------------------------------------------------------------------------
 
 
-def validate_pages(train: DataFrame, test: DataFrame, domain_values: Sequence[int]) -> DataFrame:
+def validate_pages(train: DataFrame, test: DataFrame, domain: DataFrame) -> DataFrame:
     """Tag every distinct delivered row with ``reason`` (null when it passes).
 
     A row fails when its page_id is null, when rows of the same (split,
@@ -57,13 +56,14 @@ def validate_pages(train: DataFrame, test: DataFrame, domain_values: Sequence[in
         (F.col("__splits") > 1).alias("__cross"),
         ((F.col("__splits") == 1) & (F.col("__rows") > 1)).alias("__conflict"),
     )
-    tagged = rows.join(flags, "page_id", "left")
+    declared = domain.select("category").distinct().withColumn("__declared", F.lit(True))
+    tagged = rows.join(flags, "page_id", "left").join(declared, "category", "left")
     reason = (
         F.when(F.col("page_id").isNull(), F.lit("null page_id"))
         .when(F.col("__cross"), F.lit("page_id in both splits"))
         .when(F.col("__conflict"), F.lit("conflicting copies"))
         .when((F.col("split") == "train") & F.col("category").isNull(), F.lit("null category"))
-        .when((F.col("split") == "train") & ~F.col("category").isin(list(domain_values)), F.lit("undeclared category"))
+        .when((F.col("split") == "train") & F.col("__declared").isNull(), F.lit("undeclared category"))
     )
     return tagged.withColumn("reason", reason).select("split", "page_id", "category", "body", "reason")
 
@@ -71,7 +71,7 @@ def validate_pages(train: DataFrame, test: DataFrame, domain_values: Sequence[in
 def ingest(spark: SparkSession, train: DataFrame, test: DataFrame, domain: DataFrame, out_dir: str) -> DataFrame:
     """Validate, write the quarantine, the curated table and a per-split
     report, and return the curated table."""
-    tagged = materialize(validate_pages(train, test, bounded_values(domain, "category")), os.path.join(out_dir, "tagged"))
+    tagged = materialize(validate_pages(train, test, domain), os.path.join(out_dir, "tagged"))
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     curated = tagged.where(F.col("reason").isNull()).select("split", "page_id", "category", "body")
     curated.write.mode("overwrite").parquet(os.path.join(out_dir, "pages"))

@@ -6,8 +6,9 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
@@ -16,6 +17,8 @@ from pagelens.operators import labels as L
 from pagelens.operators import models as M
 from pagelens.operators import sampling as SM
 from pagelens.operators.common import fence
+from pagelens.operators.significance import compare_f1
+from pagelens.operators.smote import smote_vectors
 from pagelens.plans.inputs import stored_training_rows, training_rows, valid_pages
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
@@ -185,12 +188,90 @@ def cross_validate_classifiers(spark: SparkSession, data_dir: str, k: int = 5, s
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(evaluate, [(m, f) for m in models for f in range(k)]))
     df = spark.createDataFrame(results, "model string, fold int, n_rows bigint, macro_f1 double, weighted_f1 double")
-    from pyspark.sql import Window
+    return _with_spread(df, "model")
 
-    w = Window.partitionBy("model")
-    return df.withColumns(
+
+def _with_spread(folds: DataFrame, group: str) -> DataFrame:
+    """Adds the mean and spread of macro F1 over the folds of each group."""
+    w = Window.partitionBy(group)
+    return folds.withColumns(
         {"mean_macro_f1": F.avg("macro_f1").over(w), "std_macro_f1": F.stddev_samp("macro_f1").over(w)}
-    ).orderBy("model", "fold")
+    ).orderBy(group, "fold")
+
+
+def classifier_significance(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, models=M.MODELS,
+                            resamples: int = 1000, parallelism: int = 4) -> DataFrame:
+    """Whether the model types differ in macro F1 by more than chance, pair by pair.
+
+    Every training page is predicted once by each model, fitted on the folds that
+    don't hold the page.
+    """
+    folded = _folded_training(spark, data_dir, k, seed, "significance")
+    out = os.path.join(run_dir(spark, "significance"), "predictions")
+
+    def predict(task):
+        model, fold = task
+        scored = M.predict(M.fit(folded.where(F.col("fold") != fold), model, seed), folded.where(F.col("fold") == fold))
+        scored.select("page_id", "category", F.lit(model).alias("model"), "predicted").write.parquet(os.path.join(out, model, str(fold)))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(predict, [(m, f) for m in models for f in range(k)]))
+    schema = "page_id bigint, category bigint, model string, predicted bigint"
+    predictions = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(out)
+    return compare_f1(predictions, models, resamples, seed)
+
+
+BALANCING = ("none", "weights", "undersample", "oversample", "smote")
+
+
+def balanced(pages: DataFrame, strategy: str, seed: int = 42) -> DataFrame:
+    """Training pages (page_id, category, tfidf) after one remedy for class imbalance,
+    as (category, tfidf, weight)."""
+    if strategy == "weights":
+        return SM.with_weights(pages).select("category", "tfidf", "weight")
+    if strategy in ("undersample", "oversample"):
+        # One row per page that stays, or per copy.
+        chosen = getattr(SM, strategy)(pages, seed).select("page_id")
+        pages = pages.join(chosen, "page_id")
+    elif strategy == "smote":
+        pages = pages.select("category", "tfidf").unionByName(smote_vectors(pages, "tfidf", seed))
+    elif strategy != "none":
+        raise ValueError(f"unknown strategy {strategy!r}; expected one of {BALANCING}")
+    return pages.select("category", "tfidf", F.lit(1.0).alias("weight"))
+
+
+def compare_class_balancing(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42,
+                            strategies=BALANCING, parallelism: int = 4) -> DataFrame:
+    """Cross-validated F1 of the baseline classifier under each remedy for class imbalance.
+
+    Only the folds that a model learns from are balanced. Term weights are fitted on
+    those folds as they were before, so every remedy works on the same vectors.
+    """
+    folded = _folded_training(spark, data_dir, k, seed, "balancing")
+    out = run_dir(spark, "balancing_vectors")
+    *features, classifier = M.build_pipeline("logreg", seed).getStages()
+    rows = M.with_model_inputs(folded)
+
+    def vectors(fold):
+        fitted = Pipeline(stages=features).fit(rows.where(F.col("fold") != fold))
+        return materialize(fitted.transform(rows).select("page_id", "category", "fold", "tfidf"), os.path.join(out, str(fold)))
+
+    def evaluate(task):
+        strategy, fold = task
+        pages = by_fold[fold]
+        train = balanced(pages.where(F.col("fold") != fold), strategy, seed).withColumn("label", F.col("category").cast("double"))
+        train = materialize(train, os.path.join(out, f"{strategy}_{fold}"))
+        scored = classifier.fit(train).transform(pages.where(F.col("fold") == fold))
+        matrix = M.confusion(scored.withColumn("predicted", F.col("prediction").cast("bigint")), spark)
+        table = {r["label"]: r for r in M.f1_table(matrix).collect()}
+        macro, weighted = table["macro"], table["weighted"]
+        return strategy, fold, train.count(), int(macro["support"] or 0), float(macro["f1"] or 0.0), float(weighted["f1"] or 0.0)
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        by_fold = list(pool.map(vectors, range(k)))
+        results = list(pool.map(evaluate, [(s, f) for s in strategies for f in range(k)]))
+    schema = "strategy string, fold int, n_train bigint, n_rows bigint, macro_f1 double, weighted_f1 double"
+    return _with_spread(spark.createDataFrame(results, schema), "strategy")
 
 
 def classify_unlabelled_pages(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:

@@ -324,3 +324,85 @@ def test_profiling_term_reports(spark, corpus):
         assert all(r.n_pages == sizes[cat] for r in got_cat)
     vt = terms.vocabulary_totals(spark, corpus["dir"]).collect()[0]
     assert (vt.vocabulary, vt.total_tokens, vt.n_pages) == (len(freq), sum(freq.values()), len(corpus["valid"]))
+
+
+def _training(corpus):
+    """The training pages, and the pages left after each rule before the last."""
+    labelled = {k: v for k, v in corpus["pages"].items() if v[0] in range(5)}
+    first = {}
+    for page in sorted(labelled):
+        first.setdefault(labelled[page][1], page)
+    unique = {k: labelled[k] for k in first.values()}
+    return {k: v for k, v in unique.items() if v[3]}, unique, labelled
+
+
+def test_training_set(spark, corpus):
+    kept, unique, labelled = _training(corpus)
+    rows = training.build_training_set(spark, corpus["dir"]).collect()
+    assert sorted(map(tuple, rows)) == sorted((k, v[0], v[3]) for k, v in kept.items())
+    sizes = [len(x) for x in (corpus["pages"], labelled, unique, kept)]
+    report = tuple(training.training_set_report(spark, corpus["dir"]).first())
+    assert report == (sizes[0], *(a - b for a, b in zip(sizes, sizes[1:])), sizes[-1])
+
+
+def test_telling_terms_by_class(spark, corpus):
+    kept = _training(corpus)[0]
+    counts = {k: Counter(v[3].split()) for k, v in kept.items()}
+    df = Counter(t for c in counts.values() for t in c)
+    weights, held, pages = defaultdict(float), Counter(), Counter(v[0] for v in kept.values())
+    for page, own in counts.items():
+        raw = {t: n * math.log((len(kept) + 1) / (df[t] + 1)) for t, n in own.items()}
+        norm = math.sqrt(sum(x * x for x in raw.values()))
+        for t, x in raw.items():
+            weights[kept[page][0], t] += x / norm if norm else 0
+            held[kept[page][0], t] += 1
+    found = terms.tfidf_terms_by_class(spark, corpus["dir"]).collect()
+    for category in pages:
+        own = [r for r in found if r.category == category]
+        best = sorted((w / pages[category] for (c, _), w in weights.items() if c == category), reverse=True)[:10]
+        assert [r["rank"] for r in own] == list(range(1, len(best) + 1))
+        assert [r.mean_weight for r in own] == pytest.approx(best)
+        for r in own:
+            assert r.n_docs == held[category, r.term]
+            assert r.mean_weight == pytest.approx(weights[category, r.term] / pages[category])
+
+
+def test_table_profile(spark, corpus):
+    found = {(r.split, r.column_name): tuple(r)[2:] for r in reports.table_profile(spark, corpus["dir"]).collect()}
+    expected = {}
+    for split, name in (("train", "court_pages"), ("test", "unlabelled_pages")):
+        table = pd.read_parquet(os.path.join(corpus["dir"], f"{name}.parquet"))
+        for i, c in enumerate(table.columns):
+            kind = "string" if c == "body" else "bigint"
+            expected[split, c] = (i, kind, len(table), table.shape[1], int(table[c].notna().sum()))
+    assert found == expected
+
+
+def test_profiled_pages(spark, corpus):
+    names = pd.read_parquet(os.path.join(corpus["dir"], "page_categories.parquet")).set_index("category")["name"]
+    found = {r.page_id: tuple(r)[1:] for r in pipelines.profile_corpus(spark, corpus["dir"]).collect()}
+    assert found == {r.page_id: tuple(r)[1:] for r in reports.profiled_pages(spark, corpus["dir"]).collect()}
+    assert found.keys() == corpus["valid"].keys()
+    values = defaultdict(list)
+    for page, (category, body, *_) in corpus["valid"].items():
+        assert found[page][:5] == (category, names[category], *plainrules.sizes(body))
+        shares = plainrules.noise_shares(body)
+        assert found[page][5:] == pytest.approx(shares)
+        values[category].append((plainrules.sizes(body)[1], *found[page][5:]))
+
+    means = {r.category: tuple(r)[2:] for r in reports.noise_by_class(spark, corpus["dir"]).collect()}
+    assert means.keys() == set(names.index)
+    for category, own in means.items():
+        expected = [statistics.fmean(v[i] for v in values[category]) if values[category] else None for i in (1, 2, 3)]
+        assert own == (pytest.approx(expected, abs=5.1e-5) if values[category] else (None,) * 3)
+
+    rows = reports.approx_length_quantiles(spark, corpus["dir"]).collect()
+    metrics = ("num_words", "special_ratio", "digit_ratio", "upper_ratio")
+    known = {(c, m): sorted(v[i] for v in own if v[i] is not None) for c, own in values.items() for i, m in enumerate(metrics)}
+    assert {(r.category, r.metric) for r in rows} == {k for k, v in known.items() if v}
+    for r in rows:
+        own = known[r.category, r.metric]
+        assert (r.n, r.min, r.max) == (len(own), own[0], own[-1])
+        for q, value in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            low, high = np.searchsorted(own, value, "left") + 1, np.searchsorted(own, value, "right")
+            assert low <= high and low - 1 <= q * len(own) + 0.01 * len(own) and high + 1 >= q * len(own) - 0.01 * len(own)

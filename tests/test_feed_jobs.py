@@ -146,3 +146,17 @@ def test_classified_on_arrival(spark, sf001):
     folder = os.path.dirname(os.path.dirname(found.inputFiles()[0])).rsplit("/", 1)[0]
     again = streams.classify_feed(spark, streams.read_feed_stream(spark, S.table_path(sf001, "page_feed")), f"{folder}/model", folder)
     assert _rows(again) == _rows(found)  # a restart with nothing new
+
+
+def test_merges_in_turn_equal_one(spark, table_dir, tmp_path):
+    corpus, feed = S.labelled_pages(spark, table_dir), S.feed(spark, table_dir)
+    at_once = _rows(changes.upsert_feed_pages(spark, table_dir))
+    table = str(tmp_path / "pages")
+    odd = F.col("batch_no") % 2 == 1
+    for part in (feed.where(odd), feed.where(~odd), feed.where(odd), feed):
+        merged = changes.merge_feed(part, table, corpus)
+    assert _rows(merged) == at_once
+    reports = {r.version: tuple(r)[:3] for r in spark.read.parquet(f"{table}/reports").collect()}
+    assert reports[3] == reports[4] == (0, 0, 0)
+    start, inserted = corpus.count(), sum(r[0] for r in reports.values())
+    assert start + inserted - sum(r[2] for r in reports.values()) == len(at_once)
