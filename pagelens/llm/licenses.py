@@ -5,14 +5,17 @@ Everything here is built from DataFrame functions, so it stays in the JVM.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagelens.llm.notices import wordings
 from pagelens.operators.common import fence
+from pagelens.session import materialize, run_dir
 
-# Usual one-line notices. Pass your own for other wordings or full licence texts.
+# Usual one-line notices. ``notices.wordings`` has phrases, file headers and full texts.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -29,6 +32,7 @@ WORDS = 5
 # A band holds ROWS minima. Windows of Jaccard similarity s share one of the bands
 # with probability 1 - (1 - s**ROWS)**BANDS: always if they are equal. A text that
 # holds 0.8 of a template's shingles has equal windows, so no such text is missed.
+# So many of a template's last windows are looked up that not all can be missing.
 BANDS, ROWS = 2, 2
 SEEDS = [0x0, 0x5DEECE66D1234567, 0x2545F4914F6CDD1D, 0x1B873593CC9E2D51]
 
@@ -71,43 +75,89 @@ def _shingles(words: Column) -> Column:
     return F.when(last >= 1, each).otherwise(F.array().cast("array<string>"))
 
 
-def _templates(spark: SparkSession, notices: Mapping[str, str]) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(k).alias("license"), F.lit(v).alias("text")) for k, v in notices.items()])
-    cut = banded(spark.range(1).select(F.inline(rows)))
-    return cut.select("license", F.size("words").alias("length"), F.array_distinct(_shingles(F.col("words"))).alias("template"), "bands")
+def _templates(spark: SparkSession, texts: list[tuple[str, str]], containment: float) -> DataFrame:
+    """(license, length, template, ends, keys, marks) of every wording.
 
+    ``ends`` are its last windows and ``keys`` their bands. ``marks`` has the shingles that each
+    similar wording of another licence lacks: versions of a licence differ in few words.
+    """
+    folder = run_dir(spark, "licenses")
+    rows = F.from_json(F.lit(json.dumps([{"license": k, "text": t} for k, t in texts])), "array<struct<license: string, text: string>>")
+    cut = banded(spark.range(1).select(F.posexplode(rows).alias("id", "row")).select("id", "row.*"))
+    cut = fence(cut.withColumn("template", F.array_distinct(_shingles(F.col("words")))).where(F.size("template") > 0))
+    windows = F.size("words") - WORDS + 1
+    last = windows - F.ceil(F.size("template") * F.lit(containment) - 1e-9).cast("int") + 1
+    keys = F.array_distinct(F.flatten(F.transform("bands", lambda b: F.slice(b, windows - last + 1, last))))
+    ends = F.array_distinct(F.slice(_shingles(F.col("words")), windows - last + 1, last))
+    cut = cut.select("id", "license", F.size("words").alias("length"), "template", ends.alias("ends"), keys.alias("keys"))
+    own = materialize(cut, f"{folder}/wordings")
+
+    one = own.select("id", "license", F.size("template").alias("size"), F.explode("template").alias("shingle"))
+    two = one.select(F.col("id").alias("other"), F.col("license").alias("rival"), "shingle")
+    pairs = one.join(two, "shingle").where("license != rival").groupBy("id", "other", "size").count()
+    similar = pairs.where((F.col("count") >= F.col("size") * containment - 1e-9) & (F.col("count") < F.col("size")))
+    rivals = own.select(F.col("id").alias("other"), F.col("template").alias("theirs"))
+    lacking = similar.join(own, "id").join(rivals, "other").groupBy("id").agg(F.collect_set(F.array_except("template", "theirs")).alias("marks"))
+    marks = F.coalesce("marks", F.array().cast("array<array<string>>")).alias("marks")
+    return materialize(own.join(lacking, "id", "left").select("license", "length", "template", "ends", "keys", marks), f"{folder}/templates")
+
+
+def _stretches(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """The parts of texts that may hold a template: (doc_id, license, template, marks, start, near).
+
+    They are twice as long as the template and start at every half of its length, so
+    hits close to each other share them, and the work grows with the length of the text.
+    """
+    known = [r.key for r in templates.select(F.explode("keys").alias("key")).distinct().collect()]
+    is_known = f"key IN ({', '.join(f'{k}L' for k in known) or 'null'})"
+    cut = banded(docs.select(F.col("doc_id").cast("bigint"), "text")).where(F.expr(f"exists(flatten(bands), key -> {is_known})"))
+    at = F.expr(f"flatten(transform(bands, band -> filter(transform(band, (key, i) -> if({is_known}, i, null)), i -> i IS NOT NULL)))")
+    cut = fence(cut.select("doc_id", "words", F.array_distinct(at).alias("at")))
+    hits = F.transform("at", lambda i: F.struct(i.alias("at"), F.concat_ws(" ", F.slice("words", i + 1, WORDS)).alias("shingle")))
+    cut = fence(cut.select("doc_id", "words", hits.alias("hits")))
+    cut = fence(cut.withColumn("found", F.array_distinct("hits.shingle")))
+
+    by_license = templates.groupBy("license").agg(F.array_distinct(F.flatten(F.collect_list("ends"))).alias("all_ends"))
+    cut = cut.join(F.broadcast(by_license), F.arrays_overlap("found", "all_ends")).drop("all_ends")
+    named = templates.drop("keys").withColumnRenamed("license", "name")
+    cut = cut.join(F.broadcast(named), F.expr("license = name AND arrays_overlap(found, ends)"))
+    own = F.filter("hits", lambda h: F.array_contains("ends", h.shingle))
+    half = F.ceil(F.col("length") / 2).cast("int")
+    cut = fence(cut.select("doc_id", "license", "words", "length", "template", "marks", half.alias("half"), own.alias("hits")))
+    around = F.transform(
+        "hits", lambda h: F.sequence(F.greatest(F.ceil((h.at - 2 * F.col("length")) / F.col("half")), F.lit(0)), F.floor(h.at / F.col("half")))
+    )
+    cut = cut.withColumn("part", F.explode(F.array_distinct(F.flatten(around))))
+    start = (F.col("part") * F.col("half")).cast("int")
+    near = F.slice("words", start + 1, 2 * F.col("length") + WORDS)
+    cut = fence(cut.select("doc_id", "license", "template", "marks", start.alias("start"), near.alias("near")))
+    return fence(cut.withColumn("near", _shingles(F.col("near"))))
 
-def scan(docs: DataFrame, notices: Mapping[str, str] = NOTICES, containment: float = 0.8) -> DataFrame:
+
+def scan(docs: DataFrame, notices: Mapping[str, str] | None = None, containment: float = 0.8) -> DataFrame:
     """Find the licence notices that texts contain.
 
     Returns one row per doc_id and licence: doc_id, license, containment (the
     share of the notice's five-word shingles found together) and first_word (the
     place of the best match, from 0). Windows at every word of the whole text are
-    looked up by their MinHash bands; each hit is then checked exactly. Texts
-    without a notice, null and empty ones included, give no row. Rows with equal
-    doc_id, or none, are reported together. ``notices`` maps names to texts of
-    five words or more; it travels with the query, so it must fit on the driver.
+    looked up by their MinHash bands; the stretches around hits are then checked
+    exactly. A notice needs half of what sets it apart from each similar notice of
+    another licence. Texts without a notice, null and empty ones included, give no
+    row. Rows with equal doc_id, or none, are reported together. ``notices`` maps
+    names to texts of five words or more, to look for these instead of all known
+    wordings; it must fit on the driver. The known wordings of the GPL and LGPL name
+    a version; notices without one, or of less than five words, are not found.
     """
-    templates = _templates(docs.sparkSession, notices)
-    known = [r.key for r in templates.select(F.explode(F.flatten("bands")).alias("key")).distinct().collect()]
-    cut = banded(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    keys = F.lit(known) if known else F.array().cast("array<bigint>")
-    windows = cut.where(F.arrays_overlap(F.flatten("bands"), keys)).select("doc_id", "words", F.explode("bands").alias("band"))
-    hits = windows.select("doc_id", "words", F.posexplode("band").alias("at", "key")).where(F.col("key").isin(known))
-    by_key = templates.select("license", "length", "template", F.explode(F.flatten("bands")).alias("key")).distinct()
-    before = F.greatest(F.col("at") - F.col("length"), F.lit(0))
-    near = _shingles(F.slice("words", before + 1, 2 * F.col("length") + WORDS))
-    found = fence(
-        hits.join(F.broadcast(by_key), "key").select("doc_id", "license", "template", before.alias("before"), near.alias("near"))
-    )
-    share = F.size(F.array_intersect("template", "near")) / F.size("template")
-    own = F.transform("near", lambda s: F.array_contains("template", s))
-    first = F.col("before") + F.array_position(own, True) - 1
-    matches = found.select("doc_id", "license", share.alias("containment"), (-first).alias("place"))
+    texts = [*NOTICES.items(), *wordings()] if notices is None else [*notices.items()]
+    found = _stretches(docs, _templates(docs.sparkSession, texts, containment))
+    found = fence(found.withColumn("shared", F.array_intersect("near", "template")))
+    share = F.size("shared") / F.size("template")
+    apart = F.forall("marks", lambda m: 2 * F.size(F.array_intersect(m, F.col("shared"))) >= F.size(m))
+    first = F.col("start") + F.array_position("near", F.get("shared", F.lit(0))) - 1
+    matches = found.where((share >= containment) & apart).select("doc_id", "license", share.alias("containment"), (-first).alias("place"))
     best = F.max(F.struct("containment", "place")).alias("best")
     return (
-        matches.where(F.col("containment") >= containment)
-        .groupBy("doc_id", "license")
+        matches.groupBy("doc_id", "license")
         .agg(best)
         .select("doc_id", "license", "best.containment", (-F.col("best.place")).cast("bigint").alias("first_word"))
     )
