@@ -1,7 +1,7 @@
 """The jobs of this package over the tables of a data folder.
 
 ``documents`` has doc_id and text, ``labels`` doc_id and quality, ``embeddings``
-vec_id and embedding. Tokenizer files come from the folder that the environment
+vec_id and embedding, ``benchmark`` item_id and text. Tokenizer files come from the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -12,7 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelens.llm import bpe, exact_dedup, licenses, neighbours, packing, quality, repeats, sharding, simhash, token_counts
+from pagelens.llm import (
+    bpe,
+    exact_dedup,
+    lexical,
+    licenses,
+    lines,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+)
 from pagelens.session import materialize, run_dir
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -111,3 +124,15 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest others of every embedding whose id is divisible by 50."""
     return neighbours.nearest(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_for_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical.search(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without lines that other documents hold too."""
+    docs = table(spark, sf_dir, "documents")
+    left = lines.without_lines(docs, lines.repeated_lines(docs))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
