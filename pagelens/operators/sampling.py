@@ -90,3 +90,19 @@ def stratified_folds(pages: DataFrame, k: int = 5, seed: int = 42, label: str =
     class fold sizes differ by at most one."""
     ranked = ranked_by_hash(pages.select("page_id", label), seed, label)
     return ranked.select("page_id", label, ((F.col("rank") - 1) % k).cast("int").alias("fold"))
+
+
+def grouped_folds(pages: DataFrame, k: int = 5, seed: int = 42, label: str = "category") -> DataFrame:
+    """Folds of whole groups: ``(page_id, label, group_id, fold)``.
+
+    A group's type is its most frequent class, ties to the smaller code. The groups of
+    each type are dealt out in turn, the largest first, so that the page counts of two
+    folds differ by no more than its largest group.
+    """
+    per_class = pages.groupBy("group_id", label).agg(F.count("*").alias("n"))
+    groups = per_class.groupBy("group_id").agg(
+        F.max_by(label, F.struct("n", -F.col(label))).alias("type"), (-F.sum("n")).alias("order")
+    )
+    ranked = rank_within(groups.withColumn("h", seeded_hash(seed, "group_id")), ["type"], ["order", "h", "group_id"])
+    folds = ranked.select("group_id", ((F.col("rank") - 1) % k).cast("int").alias("fold"))
+    return pages.select("page_id", label, "group_id").join(folds, "group_id").select("page_id", label, "group_id", "fold")

@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
+from pagelens.session import materialize, run_dir
+
+# Rows of one term that a join may always send to one task.
+LEAST_SPREAD = 100_000
 
 
 def term_counts(
@@ -102,10 +106,14 @@ def approx_top_terms(
 
 
 def page_term_counts(df: DataFrame, tokens: str, key: Sequence[str] = ("page_id",)) -> DataFrame:
-    """``(key..., term, tf)``. When the input is already hash-partitioned by
-    the key (as after the exact-repeat dedupe), this needs no shuffle."""
+    """``(key..., term, tf)``, dealt out by the first column of ``key``.
+
+    Pages travel once, before their tokens are set apart; counting, and figures per
+    page afterwards, need no other shuffle.
+    """
     key = list(key)
-    exploded = df.select(*key, F.explode_outer(F.col(tokens)).alias("term")).where(F.col("term").isNotNull())
+    pages = df.select(*key, tokens).repartition(key[0])
+    exploded = pages.select(*key, F.explode_outer(F.col(tokens)).alias("term")).where(F.col("term").isNotNull())
     return exploded.groupBy(*key, "term").agg(F.count("*").cast("bigint").alias("tf"))
 
 
@@ -114,11 +122,21 @@ def document_frequency(tf: DataFrame) -> DataFrame:
     return tf.groupBy("term").agg(F.count("*").cast("bigint").alias("df"))
 
 
-def join_terms(tf: DataFrame, terms: DataFrame, key: Sequence[str], parts: int = 8) -> DataFrame:
-    """Join page terms with figures per term. A word found on nearly every page
-    would send a row per page to one task, so each term is spread over ``parts``."""
-    spread = tf.withColumn("__part", F.pmod(F.xxhash64(*key), F.lit(parts)).cast("int"))
-    copies = terms.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+def join_terms(tf: DataFrame, terms: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join page terms with figures per term, among them ``df``.
+
+    A word found on nearly every page would send a row per page to one task. Terms
+    with more than a quarter of an average task's rows are therefore spread over
+    several parts, in proportion to their ``df``. There are at most four such terms
+    for each task, so their list can be broadcast at any size.
+    """
+    tasks = int(tf.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = terms.select(F.greatest(F.sum("df") / (4 * tasks), F.lit(LEAST_SPREAD))).scalar()
+    parts = F.ceil(F.col("df") / most).cast("int")
+    frequent = terms.where(F.col("df") > most).select("term", parts.alias("__parts"))
+    part = F.pmod(F.xxhash64(*key), F.coalesce("__parts", F.lit(1))).cast("int")
+    spread = tf.join(F.broadcast(frequent), "term", "left").withColumn("__part", part).drop("__parts")
+    copies = terms.withColumn("__part", F.explode(F.sequence(F.lit(0), F.greatest(parts, F.lit(1)) - 1)))
     return spread.join(copies, ["term", "__part"]).drop("__part")
 
 
@@ -128,8 +146,7 @@ def bag_of_words(df: DataFrame, tokens: str, min_df: int = 2, max_df: float = 0.
     tf = page_term_counts(df, tokens)
     n_pages = df.select("page_id").distinct().count()
     vocab = document_frequency(tf).where((F.col("df") >= min_df) & (F.col("df") <= max_df * n_pages))
-    # The vocabulary grows with the corpus: a shuffle join, which adaptive
-    # execution turns into a broadcast at run time when it proves small.
+    vocab = materialize(vocab, f"{run_dir(df.sparkSession, 'vocabulary')}/terms")
     return join_terms(tf, vocab, ["page_id"]).select("page_id", "term", "tf", "df")
 
 
@@ -146,7 +163,7 @@ def tfidf_weights(tf: DataFrame, idf: DataFrame, key: Sequence[str] = ("page_id"
     """Join term counts with idf (terms outside the vocabulary drop out) and
     L2-normalize tf x idf within each page; a zero norm gives 0.0."""
     key = list(key)
-    joined = join_terms(tf, idf.select("term", "idf"), key).withColumn("__x", F.col("tf") * F.col("idf"))
+    joined = join_terms(tf, idf.select("term", "df", "idf"), key).drop("df").withColumn("__x", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("__x") * F.col("__x")).over(Window.partitionBy(*key)))
     return (
         joined.withColumn("__norm", norm)
@@ -168,6 +185,41 @@ def mean_weight_by_class(weights: DataFrame, pages: DataFrame, k: int, label: st
     return ranked.select(label, "rank", "term", "mean_weight", "n_docs")
 
 
+def telling_terms(pages: DataFrame, terms: str, least: float = 10.83, label: str = "category") -> DataFrame:
+    """Terms that set a class apart: ``(label, term, score, n_docs, n_docs_other)``.
+
+    ``terms`` is an array column. The score is the log-likelihood ratio of whether a
+    page holds the term against whether it is of the class: 0 for a term that all
+    classes use alike, however frequent, and high for one that a class has to itself.
+    Only terms more usual inside the class than outside are returned, with a score of at
+    least ``least`` (10.83: one chance in a thousand).
+    """
+    # One row per class.
+    sizes = {r[0]: r[1] for r in pages.groupBy(label).count().collect()}
+    if not sizes:
+        schema = f"{label} bigint, term string, score double, n_docs bigint, n_docs_other bigint"
+        return pages.sparkSession.createDataFrame([], schema)
+    total = sum(sizes.values())
+    held = pages.select(label, F.explode(F.array_distinct(terms)).alias("term"))
+    per_class = [F.count_if(F.col(label) == c).alias(f"__n{i}") for i, c in enumerate(sizes)]
+    counts = held.groupBy("term").agg(F.count("*").alias("__all"), *per_class)
+
+    def cell(seen: F.Column, size: int, holding: F.Column) -> F.Column:
+        return F.when(seen > 0, seen * F.log(seen * total / (F.lit(size) * holding))).otherwise(0.0)
+
+    rows = []
+    for i, (c, size) in enumerate(sizes.items()):
+        inside, everywhere, other = F.col(f"__n{i}"), F.col("__all"), total - size
+        outside, without = everywhere - inside, F.lit(total) - everywhere
+        score = cell(inside, size, everywhere) + cell(outside, other, everywhere)
+        score += cell(size - inside, size, without) + cell(other - outside, other, without)
+        usual = inside * other > outside * size
+        values = {label: F.lit(c).cast(pages.schema[label].dataType), "score": F.when(usual, 2 * score), "n_docs": inside, "n_docs_other": outside}
+        rows.append(F.struct(*[v.alias(name) for name, v in values.items()]))
+    found = counts.select("term", F.inline(F.array(*rows))).where(F.col("score") >= least)
+    return found.select(label, "term", "score", "n_docs", "n_docs_other")
+
+
 def _spelling_keys(term: str) -> F.Column:
     """The term, and the term without each of its characters."""
     whole = F.col(term)

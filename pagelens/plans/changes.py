@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pagelens.functions import text as X
 from pagelens.operators import feed as FD
 from pagelens.operators import history as H
+from pagelens.operators import summaries
 from pagelens.operators.drift import divergence
 from pagelens.operators.terms import term_counts
 from pagelens.session import materialize, run_dir
@@ -132,6 +133,22 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def running_corpus_profile(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Length and vocabulary figures of the growing corpus at the end of each month.
+
+    The corpus and the feed add their summaries to those in folder ``table`` (default:
+    a new one); later intakes extend it by ``summaries.add_intake``.
+    """
+    table = table or os.path.join(run_dir(spark, "running_profile"), "table")
+    nothing = F.lit(None)
+    corpus = S.labelled_pages(spark, data_dir).select(nothing.cast("bigint").alias("id"), nothing.cast("date").alias("month"), "body")
+    fed = FD.tag_deliveries(S.feed(spark, data_dir)).where(F.col("reason").isNull() & (F.col("op") == "upsert"))
+    fed = fed.select(F.col("feed_id").alias("id"), F.trunc(F.to_date("received_at"), "month").alias("month"), "body")
+    summaries.add_intake(corpus, table, "corpus")
+    summaries.add_intake(fed, table, "feed")
+    return summaries.running_profile(spark, table)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the change-data jobs.
 # ---------------------------------------------------------------------------

@@ -14,6 +14,7 @@ from pagelens.operators import features as FT
 from pagelens.operators import labels as L
 from pagelens.operators import profiling as PR
 from pagelens.operators.common import round_half_even
+from pagelens.operators.extraction import order_gain
 from pagelens.plans.inputs import consolidated, valid_pages
 from pagelens.sources import tables as S
 
@@ -417,3 +418,10 @@ SELECT DISTINCT page_id,
   len(regexp_extract_all(body, '\\p{L}+'))::BIGINT AS words
 FROM court_pages
 """
+
+
+def failed_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages without text, or with letters in an order that makes no words."""
+    pages = X.with_basic_clean(S.labelled_pages(spark, data_dir), "body", "text").select("page_id", "text")
+    gain = F.col("order_gain")
+    return order_gain(pages, "text").select("page_id", "order_gain", (gain.isNull() | (gain <= 0)).alias("failed"))

@@ -108,12 +108,11 @@ def bag_of_words(spark: SparkSession, data_dir: str, min_df: int = 2, max_df: fl
 
 
 def _tfidf_parts(spark, data_dir):
-    train = _train_tokens(spark, data_dir, "tfidf")
-    # The page count enters the plan as a scalar subquery: no separate job.
-    n_pages = train.select(F.count("*")).scalar()
+    """Training pages, their term counts and the written table of term weights."""
+    folder = run_dir(spark, "tfidf")
+    train = materialize(_train_tokens(spark, data_dir), f"{folder}/training")
     train_tf = TM.page_term_counts(train, "tokens", key=("page_id", "category"))
-    idf = TM.idf_table(train_tf, n_pages)
-    return train, train_tf, idf
+    return train, train_tf, materialize(TM.idf_table(train_tf, train.count()), f"{folder}/terms")
 
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +150,10 @@ def ocr_spelling_variants(spark: SparkSession, data_dir: str, min_length: int =
     counts = TM.term_counts(cleaned.select(X.whitespace_tokens("full").alias("tokens")), "tokens", doc_counts=False)
     words = materialize(counts.where(F.col("term").rlike(r"^\p{L}+$")), f"{run_dir(spark, 'spelling')}/words")
     return TM.spelling_variants(words, min_length, ratio)
+
+
+def telling_phrases(spark: SparkSession, data_dir: str, longest: int = 3, least: float = 10.83) -> DataFrame:
+    """Words and phrases of up to ``longest`` words that set each document type apart."""
+    pages = materialize(_train_tokens(spark, data_dir), f"{run_dir(spark, 'telling_phrases')}/pages")
+    phrases = pages.select("category", F.concat(*[TM.ngrams("tokens", n) for n in range(1, longest + 1)]).alias("phrases"))
+    return TM.telling_terms(phrases, "phrases", least).withColumnRenamed("term", "phrase")

@@ -16,8 +16,10 @@ from pagelens.operators import duplicates as D
 from pagelens.operators import labels as L
 from pagelens.operators import models as M
 from pagelens.operators import sampling as SM
+from pagelens.operators.bayes import NaiveBayes
 from pagelens.operators.common import fence
 from pagelens.operators.significance import compare_f1
+from pagelens.operators.similar import near_copy_groups
 from pagelens.operators.smote import smote_vectors
 from pagelens.plans.inputs import stored_training_rows, training_rows, valid_pages
 from pagelens.session import materialize, run_dir
@@ -102,6 +104,13 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int =
     return SM.stratified_folds(stored_training_rows(spark, data_dir, "folds"), k, seed)
 
 
+def leakfree_folds(spark: SparkSession, data_dir: str, k: int = 5, min_similarity: float = 0.8, seed: int = 42) -> DataFrame:
+    """A fold for every training page, with near copies always in the same one."""
+    rows = stored_training_rows(spark, data_dir, "leakfree_folds")
+    groups = near_copy_groups(rows.select("page_id", X.whitespace_tokens("body_full").alias("tokens")), "tokens", min_similarity)
+    return SM.grouped_folds(rows.select("page_id", "category").join(groups, "page_id"), k, seed)
+
+
 def word2vec_embeddings(spark: SparkSession, data_dir: str, size: int = 100, min_count: int = 5,
                         window: int = 5, seed: int = 42) -> DataFrame:
     """Word vectors learned from basic-cleaned training pages."""
@@ -293,3 +302,16 @@ def classify_unlabelled_pages(spark: SparkSession, data_dir: str, seed: int = 42
     M.f1_table(matrix).write.mode("overwrite").parquet(os.path.join(out, "holdout_f1"))
     schema = "page_id bigint, category bigint"
     return spark.read.schema(schema).option("header", True).csv(os.path.join(out, "answers"))
+
+
+def naive_bayes_predictions(spark: SparkSession, data_dir: str, smoothing: float = 0.3, out_dir: str | None = None) -> DataFrame:
+    """The type of every unlabelled page by a table of term weights per class.
+
+    The model is written under ``<out>/model`` and the pages are scored from there.
+    """
+    out = out_dir or run_dir(spark, "naive_bayes_predictions")
+    train = materialize(training_rows(spark, data_dir), os.path.join(out, "training"))
+    model = NaiveBayes(smoothing).fit(M.with_model_inputs(train), os.path.join(out, "model"))
+    pages = X.with_full_clean(S.unlabelled_pages(spark, data_dir), "body", "body_full")
+    pages = materialize(M.with_model_inputs(pages, label=None).select("page_id", "tokens"), os.path.join(out, "pages"))
+    return model.scores(pages).select("page_id", "category", "score", "margin")

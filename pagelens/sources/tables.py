@@ -114,6 +114,9 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def as_timestamp(col: str) -> F.Column:
-    """Wall-clock timestamps, which are in UTC, as Spark TIMESTAMP values, whatever
-    the session's time zone."""
-    return F.from_utc_timestamp(F.col(col).cast("timestamp"), F.current_timezone())
+    """Wall-clock timestamps, which are in UTC, as Spark TIMESTAMP values.
+
+    They go through text, because as a time in the session's zone some of them do not
+    exist: the hour that is skipped when summer time begins.
+    """
+    return F.concat(F.col(col).cast("string"), F.lit("Z")).cast("timestamp")
