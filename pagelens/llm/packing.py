@@ -131,6 +131,6 @@ def pack(docs: DataFrame, path: str, end_id: int, capacity: int = 4096, group_to
         if rows:
             yield packed(rows, base)
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("deal", F.xxhash64(F.lit("deal"), "doc_id"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").withColumn("deal", F.xxhash64(F.lit("deal"), "doc_id", "text"))
     dealt = texts.repartition("deal").sortWithinPartitions("deal")
     return dealt.select("doc_id", "text").mapInArrow(run, SCHEMA)
