@@ -1,17 +1,19 @@
 """License notices in texts: MinHash bands retrieve templates, shingles verify them.
 
-Everything here is built from DataFrame functions, so it stays in the JVM.
+Notices too short for shingles are found by what stands around a licence's name: a tag,
+the line that it fills, or a verb. Everything here is built from DataFrame functions, so it stays in the JVM.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelens.llm.notices import wordings
+from pagelens.llm.notices import VERBS, short_names, wordings
 from pagelens.operators.common import fence
 from pagelens.session import materialize, run_dir
 
@@ -134,6 +136,41 @@ def _stretches(docs: DataFrame, templates: DataFrame) -> DataFrame:
     return fence(cut.withColumn("near", _shingles(F.col("near"))))
 
 
+# A tag for machines, with one licence or several.
+SPDX = r"SPDX-License-Identifier:\s*\(*([A-Za-z0-9.+-]+(?:\)*\s+(?:AND|OR|WITH)\s+\(*[A-Za-z0-9.+-]+)*)"
+DENIED = rf"(?i)(\bnot|n['\u2019]t)\s+(?:{'|'.join(VERBS)})\s+under\b"
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """(doc_id, license, containment, place) of notices by a licence's name or tag."""
+    names = short_names()
+    longest = sorted(names, key=lambda n: (-len(n), n))
+    apart = r"[^\p{L}\p{N}\n]+"
+    one_of = lambda some: f"(?:{'|'.join(n.replace(' ', apart) for n in some)})"
+    name, title = one_of(longest), one_of([n for n in longest if re.search("licen[sc]e", n)])
+    # The name must not go on, as in "GPL-compatible".
+    after_verb = rf"\b(?:{'|'.join(VERBS)})\s+under\s+(?:(?:the|an?)\s+)?{name}(?![\p{{L}}\p{{N}}-])"
+    other = r"[^\p{L}\p{N}\n]*"
+    whole_line = rf"^{other}(?:licen[sc]e\s*[:=]{other}{name}|(?:the\s+)?{title})(?:\s*\([^)\n]*\))?{other}$"
+    said = F.regexp_extract_all("text", F.lit(f"(?im){after_verb}|{whole_line}"), 0)
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+
+    found = fence(texts.select("doc_id", "text", F.explode(F.array_distinct(said)).alias("said")))
+    plain = F.trim(F.regexp_replace(F.lower("said"), "[^\\p{L}\\p{N}]+", " "))
+    found = found.select("doc_id", "text", "said", F.regexp_extract(plain, rf"\b({'|'.join(longest)})\b", 1).alias("name"))
+    known = F.from_json(F.lit(json.dumps(names)), "map<string, string>")
+    found = found.select("doc_id", "text", "said", F.element_at(known, F.col("name")).alias("license"))
+
+    tags = fence(texts.select("doc_id", "text", F.explode(F.regexp_extract_all("text", F.lit(SPDX), 1)).alias("said")))
+    licences = F.split(F.regexp_replace("said", r"\s+WITH\s+\S+", ""), r"[()\s]+(?:AND|OR)[()\s]+")
+    tags = tags.select("doc_id", "text", "said", F.explode(licences).alias("license"))
+    tags = tags.withColumn("license", F.regexp_replace("license", r"(?:-only|-or-later|\+)?\.?$", ""))
+
+    before = F.substring("text", F.lit(1), F.instr("text", F.col("said")) - 1)
+    place = F.regexp_count(before, F.lit("[\\p{L}\\p{N}]+"))
+    return found.unionByName(tags).select("doc_id", "license", F.lit(1.0).alias("containment"), (-place).alias("place"))
+
+
 def scan(docs: DataFrame, notices: Mapping[str, str] | None = None, containment: float = 0.8) -> DataFrame:
     """Find the licence notices that texts contain.
 
@@ -145,19 +182,29 @@ def scan(docs: DataFrame, notices: Mapping[str, str] | None = None, containment:
     another licence. Texts without a notice, null and empty ones included, give no
     row. Rows with equal doc_id, or none, are reported together. ``notices`` maps
     names to texts of five words or more, to look for these instead of all known
-    wordings; it must fit on the driver. The known wordings of the GPL and LGPL name
-    a version; notices without one, or of less than five words, are not found.
+    wordings; it must fit on the driver.
+
+    Without ``notices``, SPDX tags, lines that hold just a licence's name and names
+    after words like "released under" count too. A licence that has versions goes by
+    its bare name (``GPL``) if the document gives none. "Not licensed under" is no notice.
     """
     texts = [*NOTICES.items(), *wordings()] if notices is None else [*notices.items()]
+    if notices is None:
+        # As many words as before, so that places stay.
+        docs = docs.select("doc_id", F.regexp_replace("text", DENIED, "$1 not not").alias("text"))
     found = _stretches(docs, _templates(docs.sparkSession, texts, containment))
     found = fence(found.withColumn("shared", F.array_intersect("near", "template")))
     share = F.size("shared") / F.size("template")
     apart = F.forall("marks", lambda m: 2 * F.size(F.array_intersect(m, F.col("shared"))) >= F.size(m))
     first = F.col("start") + F.array_position("near", F.get("shared", F.lit(0))) - 1
     matches = found.where((share >= containment) & apart).select("doc_id", "license", share.alias("containment"), (-first).alias("place"))
-    best = F.max(F.struct("containment", "place")).alias("best")
-    return (
-        matches.groupBy("doc_id", "license")
-        .agg(best)
-        .select("doc_id", "license", "best.containment", (-F.col("best.place")).cast("bigint").alias("first_word"))
+    if notices is None:
+        matches = matches.unionByName(_named(docs))
+    best = matches.groupBy("doc_id", "license").agg(F.max(F.struct("containment", "place")).alias("best"))
+    # One entry per licence; a bare name gives way to the same licence with a version.
+    own = best.groupBy("doc_id").agg(F.collect_list(F.struct("license", "best")).alias("own"))
+    versioned = lambda a: F.exists("own", lambda b: F.startswith(b["license"], F.concat(a["license"], F.lit("-"))))
+    kept = own.select("doc_id", F.explode(F.filter("own", lambda a: ~versioned(a))).alias("row"))
+    return kept.select(
+        "doc_id", "row.license", "row.best.containment", (-F.col("row.best.place")).cast("bigint").alias("first_word")
     )

@@ -17,11 +17,15 @@ VERBS = ["licensed", "released", "distributed", "available", "published", "provi
 SUBJECTS = ["project", "software", "code", "work", "library", "package", "program", "file", "repository", "dataset", "and", "it"]
 
 NAMES = {
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License Version 2.0"],
     "Apache-2.0": ["Apache License Version 2.0", "Apache License 2.0", "Apache License v2", "Apache 2.0", "Apache Software License 2.0"],
     "BSD": ["BSD License", "BSD style License"],
     "BSD-2-Clause": ["BSD 2 Clause", "2 Clause BSD", "Simplified BSD License", "FreeBSD License", "two clause BSD"],
     "BSD-3-Clause": ["BSD 3 Clause", "3 Clause BSD", "New BSD License", "Modified BSD License", "Revised BSD License", "three clause BSD"],
+    "BSL-1.0": ["Boost Software License Version 1.0", "Boost Software License 1.0", "Boost Software License"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero", "Creative Commons CC0"],
+    "EPL-1.0": ["Eclipse Public License Version 1.0", "Eclipse Public License v 1.0", "Eclipse Public License 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License Version 2.0", "Eclipse Public License v 2.0", "Eclipse Public License 2.0", "EPL 2.0"],
     "ISC": ["ISC License"],
     "MIT": ["MIT License", "MIT", "Expat License", "MIT X11 License", "MIT style License"],
     "MPL-1.1": ["Mozilla Public License Version 1.1", "Mozilla Public License 1.1", "MPL 1.1"],
@@ -30,6 +34,15 @@ NAMES = {
     "Zlib": ["zlib License"],
 }
 GNU = {"AGPL": ("Affero ", ["3"]), "GPL": ("", ["1", "2", "3"]), "LGPL": ("Lesser ", ["2.1", "3"])}
+# Names without a version, for licences that have several.
+UNVERSIONED = {
+    "Apache": ["Apache License", "Apache Software License"],
+    "Artistic": ["Artistic License"],
+    "EPL": ["Eclipse Public License"],
+    "GPL": ["GNU General Public License", "GNU GPL", "GPL"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
+    "MPL": ["Mozilla Public License", "MPL"],
+}
 CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution ShareAlike",
@@ -60,6 +73,17 @@ def _names() -> Iterator[tuple[str, str]]:
             yield f"CC-{short}-{v}", name
 
 
+def short_names() -> dict[str, str]:
+    """Licences by all their names, in lower case with single spaces. One that has
+    several versions goes by its name alone where none is given."""
+    names = [*_names(), *((k, name) for k, own in UNVERSIONED.items() for name in own)]
+    for short, full in CREATIVE_COMMONS.items():
+        names += [(f"CC-{short}", f"CC {short}"), (f"CC-{short}", f"Creative Commons {full}")]
+    names += [(key, key) for key, _ in names]
+    plain = {" ".join(re.findall("[a-z0-9]+", name.lower())): key for key, name in names}
+    return plain | {name.replace("license", "licence"): key for name, key in plain.items()}
+
+
 def _phrases(name: str) -> Iterator[str]:
     """The name after each link, with as many words before it as make five."""
     for link in LINKS:
@@ -82,6 +106,14 @@ def _headers() -> Iterator[tuple[str, str]]:
             )
         yield short, f"This work is licensed under the GNU {kind}General Public License, version {v}"
         yield short, f"under version {v} of the GNU {kind}General Public License as published by"
+    yield "BSD", (
+        "Redistribution and use in source and binary forms, with or without modification, "
+        "are permitted provided that the following conditions are met"
+    )
+    yield "MIT", (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy "
+        "of this software and associated documentation files"
+    )
     yield "BSD", "Use of this source code is governed by a BSD-style license"
     yield "MIT", "Use of this source code is governed by an MIT-style license"
     for dual in ("Apache License, Version 2.0", "Apache 2.0", "Apache-2.0 license"):
