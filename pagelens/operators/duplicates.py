@@ -30,23 +30,20 @@ def first_per_text(pages: DataFrame, text: str = "body", key: str = "page_id") -
 
 def dedupe_exact(pages: DataFrame, text: str = "body", label: str = "category") -> DataFrame:
     """Lowest page per distinct text, with the number of pages sharing the text
-    and the number of distinct non-null labels among them."""
+    and the number of distinct non-null labels among them.
+
+    Pages are chosen by digest; only the chosen ones' texts are fetched afterwards.
+    """
     per_label = pages.groupBy(text_key(text).alias("__k"), F.col(label).alias("__l")).agg(
         F.count("*").alias("__n"),
-        F.min_by(F.struct("page_id", label, text), F.col("page_id")).alias("__r"),
+        F.min("page_id").alias("__id"),
     )
     best = per_label.groupBy("__k").agg(
-        F.min_by("__r", F.col("__r.page_id")).alias("__r"),
+        F.min("__id").alias("page_id"),
         F.sum("__n").cast("bigint").alias("n_copies"),
         F.count("__l").cast("bigint").alias("n_categories"),
     )
-    return best.select(
-        F.col("__r.page_id").alias("page_id"),
-        F.col(f"__r.{label}").alias(label),
-        F.col(f"__r.{text}").alias(text),
-        "n_copies",
-        "n_categories",
-    )
+    return pages.join(best.drop("__k"), "page_id").select("page_id", label, text, "n_copies", "n_categories")
 
 
 def label_conflicts(pages: DataFrame, domain: DataFrame, text: str = "body", label: str = "category") -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
 from pagelens.operators import labels as L
+from pagelens.operators.common import fence
+from pagelens.operators.duplicates import first_per_text
+from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
 
 
@@ -31,26 +37,19 @@ def consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.select("page_id", "category", "body", "body_basica", "body_completa")
 
 
-def training_rows(spark: SparkSession, data_dir: str, min_words: int = 1) -> DataFrame:
+def training_rows(spark: SparkSession, data_dir: str, min_words: int = 1, text: str = "body_full") -> DataFrame:
     """Model-ready rows: classes 0-4, one page per distinct raw text (lowest
-    page_id wins), fully cleaned text with at least ``min_words`` tokens."""
-    from pagelens.operators.duplicates import first_per_text
-
+    page_id wins), fully cleaned text with at least ``min_words`` tokens. With
+    ``text="basic"`` the rows hold the basic-cleaned text instead."""
     pages = L.keep_classes(S.read_table(spark, data_dir, "court_pages"))
     unique = first_per_text(S.distinct_pages(pages))
-    from pagelens.operators.common import fence
-
-    cleaned = fence(X.with_full_clean(unique, "body", "body_full").select("page_id", "category", "body_full"))
-    return cleaned.where(F.coalesce(X.count_tokens("body_full"), F.lit(0)) >= min_words).select(
-        "page_id", "category", "body_full"
-    )
-
-
-def stored_training_rows(spark: SparkSession, data_dir: str, job: str, min_words: int = 1) -> DataFrame:
-    """:func:`training_rows` written once under the shared folder and read
-    back, for jobs that use the cleaned training text several times."""
-    import os
+    columns = dict.fromkeys(["page_id", "category", text, "body_full"])
+    cleaned = fence(X.with_full_clean(unique, "body", "body_full", basic_out="basic").select(*columns))
+    return cleaned.where(F.coalesce(X.count_tokens("body_full"), F.lit(0)) >= min_words).select("page_id", "category", text)
 
-    from pagelens.session import materialize, run_dir
 
-    return materialize(training_rows(spark, data_dir, min_words), os.path.join(run_dir(spark, job), "training"))
+def stored_training_rows(spark: SparkSession, data_dir: str, job: str, columns: Sequence[str] = ("page_id", "category", "body_full")) -> DataFrame:
+    """``columns`` of :func:`training_rows`, written once under the shared folder
+    and read back, for jobs that read the training rows several times."""
+    rows = training_rows(spark, data_dir).select(*columns)
+    return materialize(rows, os.path.join(run_dir(spark, job), "training"))

@@ -170,6 +170,7 @@ def clean_and_export(spark: SparkSession, data_dir: str, levels: Sequence[str] =
         F.lit("test").alias("split"), "page_id", F.lit(None).cast("bigint").alias("category"), "body"
     )
     staged = X.with_stages(train.unionByName(test), "body", "basica", "completa")
+    staged = materialize(staged, os.path.join(out, "stages"))
     stacked = PR.stack_stages(staged, [c for c in chosen], [(lv, i) for i, lv in enumerate(chosen)],
                               keep=("split", "page_id", "category", "body"))
     rows = stacked.select("split", F.col("stage").alias("level"), "page_id", "category", "text")

@@ -16,6 +16,7 @@ from pagelens.operators import profiling as PR
 from pagelens.operators.common import round_half_even
 from pagelens.operators.extraction import order_gain
 from pagelens.plans.inputs import consolidated, valid_pages
+from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
 
 
@@ -193,7 +194,7 @@ def token_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages processed and, per cleaning level, token reduction and vocabulary."""
-    return summarize_cleaning(consolidated(spark, data_dir))
+    return summarize_cleaning(materialize(consolidated(spark, data_dir), f"{run_dir(spark, 'cleaning_summary')}/stages"))
 
 
 def summarize_cleaning(cons: DataFrame) -> DataFrame:
@@ -217,21 +218,22 @@ def summarize_cleaning(cons: DataFrame) -> DataFrame:
 def truncation_coverage(spark: SparkSession, data_dir: str, budget: int = 512) -> DataFrame:
     """Per class: basic-cleaned token count quantiles and pages over budget."""
     pages = X.with_basic_clean(valid_pages(spark, data_dir), "body", "basic")
-    counts = pages.withColumn("n", F.coalesce(X.count_tokens("basic"), F.lit(0)))
+    counts = pages.select("category", F.coalesce(X.count_tokens("basic"), F.lit(0)).alias("n"))
+    counts = materialize(counts, f"{run_dir(spark, 'truncation')}/counts")
     return PR.quantile_coverage(counts, ["category"], "n", budget)
 
 
 def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: split sizes, declared classes, vocabulary, word statistics and
     the largest and smallest classes with their shares."""
-    from pagelens.plans.terms import term_frequencies
-
-    valid = valid_pages(spark, data_dir)
+    measured = FT.with_profiling_words(FT.with_length_metrics(valid_pages(spark, data_dir)))
+    measured = measured.select("page_id", "category", "num_words", F.array_distinct("tokens").alias("terms"))
+    valid = materialize(measured, f"{run_dir(spark, 'corpus_summary')}/pages")
     test = S.unlabelled_pages(spark, data_dir)
     domain = S.label_domain(spark, data_dir)
     dist = L.class_distribution(valid, domain)
     imb = L.class_imbalance(dist)
-    lengths = FT.with_length_metrics(valid).select(F.col("num_words").cast("double").alias("value"))
+    lengths = valid.select(F.col("num_words").cast("double").alias("value"))
     median = PR.exact_quantiles(PR.value_counts(lengths, []), [], {"median": 0.5})
     words = lengths.agg(F.avg("value").alias("mean"), median.select("median").scalar().alias("median"))
     pct = dist.select("name", "pct")
@@ -241,7 +243,7 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_train": valid.select(F.count("*")).scalar().cast("bigint"),
         "n_test": test.select(F.count("*")).scalar().cast("bigint"),
         "n_classes": domain.select(F.count("*")).scalar().cast("int"),
-        "vocabulary": term_frequencies(spark, data_dir).select(F.count("*")).scalar().cast("bigint"),
+        "vocabulary": valid.select(F.explode("terms").alias("term")).distinct().select(F.count("*")).scalar().cast("bigint"),
         "mean_words": round_half_even(words.select("mean").scalar(), 1),
         "median_words": round_half_even(words.select("median").scalar(), 1),
         "largest_name": largest.scalar(),

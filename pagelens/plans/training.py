@@ -50,12 +50,13 @@ def drop_short_documents(spark: SparkSession, data_dir: str, min_words: int = 5)
     return counted.where(F.col("num_words") >= min_words).select("page_id", "category", "body", "num_words")
 
 
-def training_set_report(spark: SparkSession, data_dir: str, min_words: int = 1) -> DataFrame:
-    """Rows dropped at each rule on the way to the training table."""
+def training_set_report(spark: SparkSession, data_dir: str, min_words: int = 1, final: DataFrame | None = None) -> DataFrame:
+    """Rows dropped at each rule on the way to the training table, which may be given
+    as ``final`` where it is written already."""
     pages = S.labelled_pages(spark, data_dir)
     kept = L.keep_classes(pages)
     unique = D.first_per_text(kept)
-    final = training_rows(spark, data_dir, min_words)
+    final = training_rows(spark, data_dir, min_words) if final is None else final
     counts = {
         "input": pages.select(F.count("*")).scalar(),
         "known_label": kept.select(F.count("*")).scalar(),
@@ -79,9 +80,9 @@ def build_training_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     session's shared checkpoint folder).
     """
     out = out_dir or run_dir(spark, "training_set")
-    report = training_set_report(spark, data_dir, min_words)
-    report.write.mode("overwrite").parquet(os.path.join(out, "report"))
-    return materialize(training_rows(spark, data_dir, min_words), os.path.join(out, "training"))
+    rows = materialize(training_rows(spark, data_dir, min_words), os.path.join(out, "training"))
+    training_set_report(spark, data_dir, min_words, rows).write.mode("overwrite").parquet(os.path.join(out, "report"))
+    return rows
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,17 +92,17 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undersample(spark: SparkSession, data_dir: str, seed: int = 42, cap: int | None = None) -> DataFrame:
     """Training pages with large classes cut to a seeded-hash cap."""
-    return SM.undersample(stored_training_rows(spark, data_dir, "undersample"), seed, cap)
+    return SM.undersample(stored_training_rows(spark, data_dir, "undersample", columns=("page_id", "category")), seed, cap)
 
 
 def oversample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Training pages copied until every class matches the largest."""
-    return SM.oversample(stored_training_rows(spark, data_dir, "oversample"), seed)
+    return SM.oversample(stored_training_rows(spark, data_dir, "oversample", columns=("page_id", "category")), seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """A stratified fold number for every training page."""
-    return SM.stratified_folds(stored_training_rows(spark, data_dir, "folds"), k, seed)
+    return SM.stratified_folds(stored_training_rows(spark, data_dir, "folds", columns=("page_id", "category")), k, seed)
 
 
 def leakfree_folds(spark: SparkSession, data_dir: str, k: int = 5, min_similarity: float = 0.8, seed: int = 42) -> DataFrame:
@@ -114,23 +115,22 @@ def leakfree_folds(spark: SparkSession, data_dir: str, k: int = 5, min_similarit
 def word2vec_embeddings(spark: SparkSession, data_dir: str, size: int = 100, min_count: int = 5,
                         window: int = 5, seed: int = 42) -> DataFrame:
     """Word vectors learned from basic-cleaned training pages."""
-    ids = training_rows(spark, data_dir).select("page_id")
-    pages = S.labelled_pages(spark, data_dir).join(ids, "page_id", "left_semi")
-    basic = X.with_basic_clean(pages, "body", "basic")
-    return M.word_vectors(basic, "basic", size, min_count, window, seed)
+    pages = materialize(training_rows(spark, data_dir, text="basic"), os.path.join(run_dir(spark, "word_vectors"), "pages"))
+    return M.word_vectors(pages, "basic", size, min_count, window, seed)
 
 
-def _folded_training(spark: SparkSession, data_dir: str, k: int, seed: int, job: str) -> DataFrame:
-    """Training rows with their fold, written once so that every fit reads
-    cleaned text instead of re-cleaning it."""
-    rows = stored_training_rows(spark, data_dir, job)
+def _folded_training(spark: SparkSession, data_dir: str, k: int, seed: int, job: str, rows: DataFrame | None = None) -> DataFrame:
+    """Training rows (or ``rows``, if they are written already) with their fold, written
+    once so that every fit reads cleaned text instead of re-cleaning it."""
+    rows = stored_training_rows(spark, data_dir, job) if rows is None else rows
     folds = SM.stratified_folds(rows, k, seed).select("page_id", "fold")
     return materialize(rows.join(folds, "page_id"), os.path.join(run_dir(spark, job), "folded"))
 
 
-def holdout_predictions(spark: SparkSession, data_dir: str, model: str = "logreg", k: int = 5, seed: int = 42) -> DataFrame:
+def holdout_predictions(spark: SparkSession, data_dir: str, model: str = "logreg", k: int = 5, seed: int = 42,
+                        rows: DataFrame | None = None) -> DataFrame:
     """Predictions for fold 0 of a model fitted on the other folds."""
-    folded = _folded_training(spark, data_dir, k, seed, "holdout")
+    folded = _folded_training(spark, data_dir, k, seed, "holdout", rows)
     fitted = M.fit(folded.where(F.col("fold") != 0), model, seed)
     return M.predict(fitted, folded.where(F.col("fold") == 0))
 
@@ -296,7 +296,7 @@ def classify_unlabelled_pages(spark: SparkSession, data_dir: str, seed: int = 42
     fitted = M.fit(rows, "logreg", seed)
     answers = M.predict(fitted, cleaned).select("page_id", F.col("predicted").alias("category"))
     answers.write.mode("overwrite").option("header", True).csv(os.path.join(out, "answers"))
-    folded_scored = holdout_predictions(spark, data_dir, "logreg", 5, seed)
+    folded_scored = holdout_predictions(spark, data_dir, "logreg", 5, seed, rows)
     matrix = M.confusion(folded_scored, spark)
     matrix.write.mode("overwrite").parquet(os.path.join(out, "holdout_confusion"))
     M.f1_table(matrix).write.mode("overwrite").parquet(os.path.join(out, "holdout_f1"))
