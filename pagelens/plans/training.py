@@ -21,6 +21,8 @@ from pagelens.operators.common import fence
 from pagelens.operators.significance import compare_f1
 from pagelens.operators.similar import near_copy_groups
 from pagelens.operators.smote import smote_vectors
+from pagelens.operators.terms import join_terms
+from pagelens.operators.vectors import word_vectors
 from pagelens.plans.inputs import stored_training_rows, training_rows, valid_pages
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
@@ -116,7 +118,7 @@ def word2vec_embeddings(spark: SparkSession, data_dir: str, size: int = 100, min
                         window: int = 5, seed: int = 42) -> DataFrame:
     """Word vectors learned from basic-cleaned training pages."""
     pages = materialize(training_rows(spark, data_dir, text="basic"), os.path.join(run_dir(spark, "word_vectors"), "pages"))
-    return M.word_vectors(pages, "basic", size, min_count, window, seed)
+    return word_vectors(pages.select(X.whitespace_tokens("basic").alias("tokens")), "tokens", size, min_count, window, seed)
 
 
 def _folded_training(spark: SparkSession, data_dir: str, k: int, seed: int, job: str, rows: DataFrame | None = None) -> DataFrame:
@@ -315,3 +317,33 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str, smoothing: float
     pages = X.with_full_clean(S.unlabelled_pages(spark, data_dir), "body", "body_full")
     pages = materialize(M.with_model_inputs(pages, label=None).select("page_id", "tokens"), os.path.join(out, "pages"))
     return model.scores(pages).select("page_id", "category", "score", "margin")
+
+
+def label_unknown_pages(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """A type for every page whose label is unknown or invalid.
+
+    Labelled pages with the same basic-cleaned text decide by majority; where there are
+    none, the baseline classifier does, fitted on the training rows only.
+    """
+    folder = run_dir(spark, "label_unknown")
+    pages = X.with_full_clean(S.labelled_pages(spark, data_dir), "body", "body_full", basic_out="basic")
+    known = F.coalesce(F.col("category").isin(list(M.CLASSES)), F.lit(False))
+    pages = pages.select("page_id", "category", known.alias("known"), D.text_key("basic").alias("term"), (F.col("basic") == "").alias("empty"), "body_full")
+    pages = materialize(pages, os.path.join(folder, "pages"))
+    unknown = pages.where("NOT known")
+
+    votes = pages.where("known AND NOT empty").groupBy("term", "category").agg(F.count("*").alias("n"))
+    copies = votes.groupBy("term").agg(
+        F.max_by("category", F.struct("n", -F.col("category"))).alias("copied"), (F.max("n") / F.sum("n")).alias("share")
+    )
+    # One text may belong to a large part of the unknown pages.
+    asked = unknown.groupBy("term").agg(F.count("*").alias("df")).join(copies, "term")
+    copied = join_terms(unknown.select("page_id", "term"), materialize(asked, os.path.join(folder, "copies")), ["page_id"])
+    copied = copied.select("page_id", "copied", "share")
+
+    fitted = M.fit(stored_training_rows(spark, data_dir, "label_unknown"), "logreg", seed)
+    scored = M.predict(fitted, unknown.join(copied, "page_id", "left_anti"))
+    chance = F.get(vector_to_array("probability"), F.col("predicted").cast("int"))
+    predicted = scored.select("page_id", F.col("category").alias("old_category"), F.col("predicted").alias("category"), F.lit("classifier").alias("method"), chance.alias("confidence"))
+    taken = unknown.join(copied, "page_id").select("page_id", F.col("category").alias("old_category"), F.col("copied").alias("category"), F.lit("copy").alias("method"), F.col("share").alias("confidence"))
+    return taken.unionByName(predicted)
