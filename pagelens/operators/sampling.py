@@ -59,6 +59,24 @@ def undersample(pages: DataFrame, seed: int = 42, cap: int | None = None, label:
     return ranked.where(F.col("rank") <= cap_col).select("page_id", label)
 
 
+def undersample_borderline(pages: DataFrame, rivals: DataFrame, seed: int = 42, cap: int | None = None,
+                           label: str = "category") -> DataFrame:
+    """Cut large classes to the same size as ``undersample``, but drop pages first whose
+    rival is in a smaller class: ``(page_id, label, rival_id, kept)`` for every page.
+
+    ``rivals`` has page_id, rival_id and rival_label, at most once per page.
+    """
+    sizes = class_sizes(pages, label)
+    cap_col = F.lit(cap) if cap is not None else sizes.select(F.min("n_pages") * 3).scalar()
+    # One row per class.
+    own = F.broadcast(sizes.select(label, F.col("n_pages").alias("__own")))
+    other = F.broadcast(sizes.select(F.col(label).alias("rival_label"), F.col("n_pages").alias("__other")))
+    marked = pages.select("page_id", label).join(rivals, "page_id", "left").join(own, label).join(other, "rival_label", "left")
+    marked = marked.select("page_id", label, "rival_id", F.coalesce(F.col("__other") < F.col("__own"), F.lit(False)).alias("__last"))
+    ranked = rank_within(marked.withColumn("h", seeded_hash(seed, "page_id")), [label], ["__last", "h", "page_id"])
+    return ranked.select("page_id", label, "rival_id", (F.col("rank") <= cap_col).alias("kept"))
+
+
 def oversample(pages: DataFrame, seed: int = 42, label: str = "category") -> DataFrame:
     """Copy pages so every class has as many rows as the largest one.
 

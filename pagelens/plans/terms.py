@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
 from pagelens.operators import features as FT
+from pagelens.operators import sampling as SM
 from pagelens.operators import terms as TM
+from pagelens.operators.neighbours import most_similar, rivals
 from pagelens.plans.inputs import consolidated, stored_training_rows, training_rows, valid_pages
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
@@ -157,3 +159,11 @@ def telling_phrases(spark: SparkSession, data_dir: str, longest: int = 3, least:
     pages = materialize(_train_tokens(spark, data_dir), f"{run_dir(spark, 'telling_phrases')}/pages")
     phrases = pages.select("category", F.concat(*[TM.ngrams("tokens", n) for n in range(1, longest + 1)]).alias("phrases"))
     return TM.telling_terms(phrases, "phrases", least).withColumnRenamed("term", "phrase")
+
+
+def undersample_borderline(spark: SparkSession, data_dir: str, seed: int = 42, cap: int | None = None) -> DataFrame:
+    """Large classes cut to a cap, pages first that a smaller class could claim."""
+    train, train_tf, idf = _tfidf_parts(spark, data_dir)
+    weights = TM.tfidf_weights(train_tf, idf, key=("page_id", "category"))
+    found = rivals(most_similar(weights.select("page_id", "term", "weight")), train)
+    return SM.undersample_borderline(train, found, seed, cap)
