@@ -53,7 +53,8 @@ def label_correction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.correction_flows(winners)
 
 
-def _valid_feed(spark, data_dir) -> DataFrame:
+def valid_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's valid deliveries, each once."""
     tagged = FD.tag_deliveries(FD.distinct_deliveries(S.feed(spark, data_dir)))
     return tagged.where(F.col("reason").isNull())
 
@@ -65,7 +66,7 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest valid delivery per page, read in one batch."""
-    latest = FD.latest_delivery(_valid_feed(spark, data_dir))
+    latest = FD.latest_delivery(valid_deliveries(spark, data_dir))
     return latest.withColumn("received_at", as_timestamp("received_at"))
 
 
@@ -99,7 +100,7 @@ def upsert_feed_pages(spark: SparkSession, data_dir: str, table: str | None = No
 def page_history(spark: SparkSession, data_dir: str, log: str | None = None) -> DataFrame:
     """Add the corpus, the feed and the corrections to the change log in folder
     ``log`` (default: a new one), and return every version of every page."""
-    new = H.changes(S.labelled_pages(spark, data_dir), _valid_feed(spark, data_dir), S.corrections(spark, data_dir))
+    new = H.changes(S.labelled_pages(spark, data_dir), valid_deliveries(spark, data_dir), S.corrections(spark, data_dir))
     return H.versions(H.record(new, log or os.path.join(run_dir(spark, "page_history"), "log")))
 
 
@@ -111,7 +112,7 @@ def page_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's deliveries are from the corpus, in classes and in words."""
     corpus = S.labelled_pages(spark, data_dir)
-    fed = _valid_feed(spark, data_dir).where(F.col("op") == "upsert")
+    fed = valid_deliveries(spark, data_dir).where(F.col("op") == "upsert")
     fed = fed.withColumn("month", F.trunc(F.to_date("received_at"), "month"))
     known = F.col("category").isin(list(FD.VALID_CORRECTION_CLASSES))
 

@@ -42,7 +42,12 @@ def training_rows(spark: SparkSession, data_dir: str, min_words: int = 1, text:
     page_id wins), fully cleaned text with at least ``min_words`` tokens. With
     ``text="basic"`` the rows hold the basic-cleaned text instead."""
     pages = L.keep_classes(S.read_table(spark, data_dir, "court_pages"))
-    unique = first_per_text(S.distinct_pages(pages))
+    return prepared_training(S.distinct_pages(pages), min_words, text)
+
+
+def prepared_training(pages: DataFrame, min_words: int = 1, text: str = "body_full") -> DataFrame:
+    """The same for any corpus with one row per page: page_id, body and category."""
+    unique = first_per_text(L.keep_classes(pages))
     columns = dict.fromkeys(["page_id", "category", text, "body_full"])
     cleaned = fence(X.with_full_clean(unique, "body", "body_full", basic_out="basic").select(*columns))
     return cleaned.where(F.coalesce(X.count_tokens("body_full"), F.lit(0)) >= min_words).select("page_id", "category", text)

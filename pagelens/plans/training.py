@@ -199,10 +199,10 @@ def cross_validate_classifiers(spark: SparkSession, data_dir: str, k: int = 5, s
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(evaluate, [(m, f) for m in models for f in range(k)]))
     df = spark.createDataFrame(results, "model string, fold int, n_rows bigint, macro_f1 double, weighted_f1 double")
-    return _with_spread(df, "model")
+    return with_spread(df, "model")
 
 
-def _with_spread(folds: DataFrame, group: str) -> DataFrame:
+def with_spread(folds: DataFrame, group: str) -> DataFrame:
     """Adds the mean and spread of macro F1 over the folds of each group."""
     w = Window.partitionBy(group)
     return folds.withColumns(
@@ -282,7 +282,7 @@ def compare_class_balancing(spark: SparkSession, data_dir: str, k: int = 5, seed
         by_fold = list(pool.map(vectors, range(k)))
         results = list(pool.map(evaluate, [(s, f) for s in strategies for f in range(k)]))
     schema = "strategy string, fold int, n_train bigint, n_rows bigint, macro_f1 double, weighted_f1 double"
-    return _with_spread(spark.createDataFrame(results, schema), "strategy")
+    return with_spread(spark.createDataFrame(results, schema), "strategy")
 
 
 def classify_unlabelled_pages(spark: SparkSession, data_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:

@@ -113,10 +113,10 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "label_corrections")
 
 
-def as_timestamp(col: str) -> F.Column:
+def as_timestamp(col: str | F.Column) -> F.Column:
     """Wall-clock timestamps, which are in UTC, as Spark TIMESTAMP values.
 
     They go through text, because as a time in the session's zone some of them do not
     exist: the hour that is skipped when summer time begins.
     """
-    return F.concat(F.col(col).cast("string"), F.lit("Z")).cast("timestamp")
+    return F.concat((F.col(col) if isinstance(col, str) else col).cast("string"), F.lit("Z")).cast("timestamp")
