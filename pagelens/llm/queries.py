@@ -114,9 +114,12 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's number of tokens, and whether it exceeds 4,096."""
-    cache = f"{run_dir(spark, 'token_counts')}/cache"
+def document_tokens(spark: SparkSession, sf_dir: str, cache: str | None = None) -> DataFrame:
+    """Each document's number of tokens, and whether it exceeds 4,096.
+
+    Texts that were counted before are looked up in the folder ``cache`` (default: a new one).
+    """
+    cache = cache or f"{run_dir(spark, 'token_counts')}/cache"
     counts = token_counts.count_tokens(table(spark, sf_dir, "documents"), tokenizer("piece_bpe_32k.model"), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
 
