@@ -122,43 +122,20 @@ def share_of(col: str | Column, pattern: str) -> Column:
 # ---------------------------------------------------------------------------
 
 
-def _nfc_udf():
-    # Built inside a function so that the pickled UDF carries its own code and
-    # Python workers never need to import this package.
-    import pandas as pd
-
-    def nfc(texts):
-        return texts.str.normalize("NFC")
-
-    nfc.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return F.pandas_udf(nfc, "string")
-
-
-_NFC = None
-
 # ICU4J ships with Spark; its static Normalizer.compose(text, false) is NFC.
 ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
-def nfc(col: str | Column, engine: str = "jvm") -> Column:
+def nfc(col: str | Column) -> Column:
     """Unicode NFC of a text column; null stays null.
 
-    Only texts holding a character that NFC can change are normalized at all
-    (two cheap regular-expression tests rule out the rest, which is nearly
-    every page). ``engine='jvm'`` normalizes them with ICU4J through
-    ``reflect``, staying inside the JVM; ``engine='python'`` sends them to a
-    vectorized pandas UDF instead, for runtimes without ICU4J.
+    Only texts holding a character that NFC can change are normalized at all (two cheap
+    regular-expression tests rule out the rest, which is nearly every page), by ICU4J
+    through ``reflect``, staying inside the JVM.
     """
-    global _NFC
     c = _c(col)
     needs = c.rlike(P.ABOVE_SPACING_MODIFIERS) & c.rlike(P.nfc_sensitive_class())
-    if engine == "jvm":
-        return F.when(needs, F.reflect(F.lit(ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))).otherwise(c)
-    if engine != "python":
-        raise ValueError("engine must be 'jvm' or 'python'")
-    if _NFC is None:
-        _NFC = _nfc_udf()
-    return F.coalesce(_NFC(F.when(needs, c)), c)
+    return F.when(needs, F.reflect(F.lit(ICU_NORMALIZER), F.lit("compose"), c, F.lit(False))).otherwise(c)
 
 
 # ---------------------------------------------------------------------------

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
+from pagelens.session import materialize, run_dir
 
 # Case numbers (NNNNNNN-NN.NNNN.N.NN.NNNN) and dates (d/m/yyyy).
 CASE_NUMBER = r"\p{Nd}{7}-\p{Nd}{2}\.\p{Nd}{4}\.\p{Nd}\.\p{Nd}{2}\.\p{Nd}{4}"
@@ -31,10 +32,9 @@ def strip_boilerplate(pages: DataFrame, text: str, min_share: float = 0.01) -> D
         .where(F.col("__df") >= threshold)
         .select("key", F.lit(True).alias("__boiler"))
     )
-    # Every boilerplate key is held by at least min_share x N pages, so there
-    # are at most (distinct lines per page) / min_share of them: a bounded
-    # table, broadcast to the lines.
-    tagged = lines.join(F.broadcast(boiler), "key", "left")
+    # As a written table its size is known, so Spark broadcasts it only while it is small.
+    boiler = materialize(boiler, f"{run_dir(pages.sparkSession, 'boilerplate')}/keys")
+    tagged = lines.join(boiler, "key", "left")
     is_boiler = F.coalesce(F.col("__boiler"), F.lit(False))
     cleaned_line = F.regexp_replace(F.regexp_replace("line", CASE_NUMBER, " "), DATE, " ")
     kept = F.when(~is_boiler, F.struct(F.col("pos"), cleaned_line.alias("line")))

@@ -29,8 +29,3 @@ def preprocess(df: DataFrame, level: str = "basica", column: str = "body", out:
     if name == "basica":
         return X.with_basic_clean(df, column, target)
     return X.with_full_clean(df, column, target)
-
-
-def head_rows(df: DataFrame, n: int = 5, key: str = "page_id") -> DataFrame:
-    """The first ``n`` rows by ``key`` (a top-n, planned as one sort-limit)."""
-    return df.orderBy(key).limit(n)
