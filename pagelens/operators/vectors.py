@@ -60,6 +60,7 @@ def word_vectors(pages: DataFrame, tokens: str, size: int = 100, min_count: int
         return spark.createDataFrame([], "word string, vector array<float>")
     near = associations(neighbour_counts(pages, tokens, window), words)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    als = ALS(rank=size, maxIter=rounds, regParam=0.05, userCol="a", itemCol="b", ratingCol="weight", seed=seed, numUserBlocks=tasks, numItemBlocks=tasks)
+    als = ALS(rank=size, maxIter=rounds, regParam=0.05, userCol="a", itemCol="b", ratingCol="weight", seed=seed)
+    als = als.setNumUserBlocks(tasks).setNumItemBlocks(tasks)
     factors = als.fit(near.repartition(tasks, "a").sortWithinPartitions("a", "b")).userFactors
     return factors.join(words, factors["id"] == words["number"]).select(F.col("term").alias("word"), F.col("features").alias("vector"))

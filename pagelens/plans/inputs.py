@@ -53,7 +53,8 @@ def prepared_training(pages: DataFrame, min_words: int = 1, text: str = "body_fu
     return cleaned.where(F.coalesce(X.count_tokens("body_full"), F.lit(0)) >= min_words).select("page_id", "category", text)
 
 
-def stored_training_rows(spark: SparkSession, data_dir: str, job: str, columns: Sequence[str] = ("page_id", "category", "body_full")) -> DataFrame:
+def stored_training_rows(spark: SparkSession, data_dir: str, job: str,
+                         columns: Sequence[str] = ("page_id", "category", "body_full")) -> DataFrame:
     """``columns`` of :func:`training_rows`, written once under the shared folder
     and read back, for jobs that read the training rows several times."""
     rows = training_rows(spark, data_dir).select(*columns)

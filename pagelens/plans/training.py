@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
@@ -328,7 +328,8 @@ def label_unknown_pages(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     folder = run_dir(spark, "label_unknown")
     pages = X.with_full_clean(S.labelled_pages(spark, data_dir), "body", "body_full", basic_out="basic")
     known = F.coalesce(F.col("category").isin(list(M.CLASSES)), F.lit(False))
-    pages = pages.select("page_id", "category", known.alias("known"), D.text_key("basic").alias("term"), (F.col("basic") == "").alias("empty"), "body_full")
+    key, empty = D.text_key("basic").alias("term"), (F.col("basic") == "").alias("empty")
+    pages = pages.select("page_id", "category", known.alias("known"), key, empty, "body_full")
     pages = materialize(pages, os.path.join(folder, "pages"))
     unknown = pages.where("NOT known")
 
@@ -344,6 +345,10 @@ def label_unknown_pages(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     fitted = M.fit(stored_training_rows(spark, data_dir, "label_unknown"), "logreg", seed)
     scored = M.predict(fitted, unknown.join(copied, "page_id", "left_anti"))
     chance = F.get(vector_to_array("probability"), F.col("predicted").cast("int"))
-    predicted = scored.select("page_id", F.col("category").alias("old_category"), F.col("predicted").alias("category"), F.lit("classifier").alias("method"), chance.alias("confidence"))
-    taken = unknown.join(copied, "page_id").select("page_id", F.col("category").alias("old_category"), F.col("copied").alias("category"), F.lit("copy").alias("method"), F.col("share").alias("confidence"))
-    return taken.unionByName(predicted)
+
+    def answers(rows: DataFrame, category: str, method: str, confidence: Column) -> DataFrame:
+        names = {"old_category": F.col("category"), "category": F.col(category), "method": F.lit(method), "confidence": confidence}
+        return rows.select("page_id", *[c.alias(name) for name, c in names.items()])
+
+    taken = answers(unknown.join(copied, "page_id"), "copied", "copy", F.col("share"))
+    return taken.unionByName(answers(scored, "predicted", "classifier", chance))

@@ -27,7 +27,9 @@ def test_words_used_alike_are_nearest(spark):
     for _ in range(600):
         topic = rng.randrange(6)
         words = [f"t{topic}w{rng.randrange(6)}" if rng.random() < 0.7 else f"common{rng.randrange(8)}" for _ in range(25)]
-        pages.append((["t%d%s" % (topic, rng.choice(["judiciário", "judiciario"])) if i % 8 == 3 else w for i, w in enumerate(words)] + ["rare"] * (len(pages) < 4),))
+        for i in range(3, 25, 8):
+            words[i] = f"t{topic}{rng.choice(['judiciário', 'judiciario'])}"
+        pages.append((words + ["rare"] * (len(pages) < 4),))
     rows = word_vectors(spark.createDataFrame(pages, "tokens array<string>"), "tokens", size=12).collect()
     counts = Counter(t for tokens, in pages for t in tokens)
     assert {r.word for r in rows} == {w for w, n in counts.items() if n >= 5}
