@@ -105,14 +105,15 @@ def approx_top_terms(
 # ---------------------------------------------------------------------------
 
 
-def page_term_counts(df: DataFrame, tokens: str, key: Sequence[str] = ("page_id",)) -> DataFrame:
+def page_term_counts(df: DataFrame, tokens: str, key: Sequence[str] = ("page_id",), dealt: bool = False) -> DataFrame:
     """``(key..., term, tf)``, dealt out by the first column of ``key``.
 
     Pages travel once, before their tokens are set apart; counting, and figures per
-    page afterwards, need no other shuffle.
+    page afterwards, need no other shuffle. ``dealt`` says that they lie that way already.
     """
     key = list(key)
-    pages = df.select(*key, tokens).repartition(key[0])
+    pages = df.select(*key, tokens)
+    pages = pages if dealt else pages.repartition(key[0])
     exploded = pages.select(*key, F.explode_outer(F.col(tokens)).alias("term")).where(F.col("term").isNotNull())
     return exploded.groupBy(*key, "term").agg(F.count("*").cast("bigint").alias("tf"))
 

@@ -121,8 +121,9 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF of fully cleaned terms, fitted on training pages and applied to
     training and unlabelled pages."""
     train, train_tf, idf = _tfidf_parts(spark, data_dir)
-    test = X.with_full_clean(S.unlabelled_pages(spark, data_dir), "body", "full")
-    test_tf = TM.page_term_counts(test.select("page_id", X.whitespace_tokens("full").alias("tokens")), "tokens")
+    # Dealt out before they are cleaned, so that all tasks share the work.
+    test = X.with_full_clean(S.unlabelled_pages(spark, data_dir).repartition("page_id"), "body", "full")
+    test_tf = TM.page_term_counts(test.select("page_id", X.whitespace_tokens("full").alias("tokens")), "tokens", dealt=True)
     cols = ["split", "page_id", "term", "tf", "idf", "weight"]
     tr = TM.tfidf_weights(train_tf, idf, key=("page_id", "category")).withColumn("split", F.lit("train"))
     te = TM.tfidf_weights(test_tf, idf).withColumn("split", F.lit("test"))

@@ -314,7 +314,7 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str, smoothing: float
     out = out_dir or run_dir(spark, "naive_bayes_predictions")
     train = materialize(training_rows(spark, data_dir), os.path.join(out, "training"))
     model = NaiveBayes(smoothing).fit(M.with_model_inputs(train), os.path.join(out, "model"))
-    pages = X.with_full_clean(S.unlabelled_pages(spark, data_dir), "body", "body_full")
+    pages = X.with_full_clean(S.unlabelled_pages(spark, data_dir).repartition("page_id"), "body", "body_full")
     pages = materialize(M.with_model_inputs(pages, label=None).select("page_id", "tokens"), os.path.join(out, "pages"))
     return model.scores(pages).select("page_id", "category", "score", "margin")
 
