@@ -11,6 +11,7 @@ from pagelens.operators import terms as TM
 from pagelens.operators.bayes import NaiveBayes, TermModel
 from pagelens.operators.extraction import order_gain
 from pagelens.operators.sampling import grouped_folds
+from pagelens.operators import similar
 from pagelens.operators.similar import near_copy_groups
 
 
@@ -119,6 +120,22 @@ def test_near_copies_share_a_group(spark):
     assert {r.page_id: r.group_id for r in near_copy_groups(table, "tokens").collect()} == expected
 
 
+def test_pages_that_only_share_some_words_are_not_compared(spark, monkeypatch):
+    compared, check = [], similar._similar
+
+    def counted(pairs, nodes, least):
+        compared.append(pairs.distinct().count())
+        return check(pairs, nodes, least)
+
+    monkeypatch.setattr(similar, "_similar", counted)
+    rng = random.Random(8)
+    pages = [(i, rng.sample([f"w{n}" for n in range(150)], 60)) for i in range(300)]
+    pages += [(300 + i, [*tokens[:-2], "new"]) for i, tokens in pages[:20]]
+    found = near_copy_groups(spark.createDataFrame(pages, "page_id bigint, tokens array<string>"), "tokens").collect()
+    assert {r.page_id: r.group_id for r in found} == {i: i % 300 for i in range(320)}
+    assert sum(compared) < 100
+
+
 def test_groups_stay_in_one_fold(spark):
     rng = random.Random(2)
     pages = [(i, rng.choice([0, 0, 0, 1, 2]), min(rng.randrange(300), rng.randrange(300)) // 2) for i in range(900)]
