@@ -7,11 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from pagelens.operators import similar
 from pagelens.operators import terms as TM
 from pagelens.operators.bayes import NaiveBayes, TermModel
 from pagelens.operators.extraction import order_gain
 from pagelens.operators.sampling import grouped_folds
-from pagelens.operators import similar
 from pagelens.operators.similar import near_copy_groups
 
 
@@ -91,6 +91,23 @@ def test_letters_in_random_order_stand_out(spark):
     assert sorted(real)[10] > max(odd)
 
 
+def test_large_tables_go_to_more_tasks(spark, monkeypatch):
+    """Terms, counts and weights stay the same however many tasks share them."""
+    pages = spark.createDataFrame([(i, tokens) for i, _, tokens in _pages(120)], "page_id bigint, tokens array<string>")
+
+    def weights():
+        counts = TM.page_term_counts(pages, "tokens")
+        idf = TM.idf_table(counts, 120).localCheckpoint()
+        found = TM.tfidf_weights(counts, idf)
+        return counts.rdd.getNumPartitions(), found.rdd.getNumPartitions(), {(r.page_id, r.term): r.weight for r in found.collect()}
+
+    *_, expected = weights()
+    monkeypatch.setattr(TM, "TASK_PAGES", 10)
+    monkeypatch.setattr(TM, "TASK_ROWS", 100)
+    by_page, by_term, found = weights()
+    assert by_page == 12 and by_term > 8 and found == pytest.approx(expected)
+
+
 def _near_copies():
     """Texts with copies and copies of copies, on both sides of the bound."""
     rng = random.Random(6)
