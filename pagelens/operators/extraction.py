@@ -2,7 +2,7 @@
 
 In words, the two letters before a letter say much about it; in garbage they say
 nothing. A model of letter triples is learned from the corpus itself, by counting. No
-row per letter leaves a task: triples are counted per text and overall before they travel.
+row per letter leaves a task: triples are counted, and their gains added up, before they travel.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pagelens.operators.duplicates import text_key
 from pagelens.operators.terms import join_terms
 from pagelens.session import materialize, run_dir
 
+# Triples whose gains every task holds, about 20 MB.
+COMMON_TRIPLES = 200_000
+
 
 def triple_gains(counts: DataFrame) -> DataFrame:
     """``(term, df, gain)``: how much likelier, in bits, a triple's last letter is after
@@ -39,15 +42,28 @@ def order_gain(pages: DataFrame, text: str) -> DataFrame:
     folder = run_dir(pages.sparkSession, "order_gain")
     keyed = materialize(pages.select("page_id", F.col(text).alias("text"), text_key(text).alias("term")), f"{folder}/pages")
     texts = keyed.where("text != ''").groupBy("term").agg(F.first("text").alias("text"), F.count("*").alias("df"))
+    texts = materialize(texts, f"{folder}/texts")
     letters = texts.select(F.col("term").alias("text_key"), F.split(F.concat(F.lit(" "), "text", F.lit(" ")), "").alias("letters"))
     triple = F.transform("letters", lambda a, i: F.concat(a, F.get("letters", i + 1), F.get("letters", i + 2)))
     triples = letters.select("text_key", F.explode(triple).alias("term")).where("term IS NOT NULL")
-    triples = triples.groupBy("text_key", "term").agg(F.count("*").alias("tf"))
-    counts = triples.groupBy("term").agg(F.sum("tf").alias("n"), F.count("*").alias("df"))
+    counts = triples.groupBy("term").agg(F.count("*").alias("n")).withColumn("df", F.col("n"))
     gains = materialize(triple_gains(materialize(counts, f"{folder}/triples")), f"{folder}/gains")
-    mean = F.sum(F.col("tf") * F.col("gain")) / F.sum("tf")
-    scored = join_terms(triples, gains, ["text_key"]).groupBy("text_key").agg(mean.alias("order_gain"))
+    scored = _gains_of(triples, gains).groupBy("text_key").agg(F.avg("gain").alias("order_gain"))
     scored = scored.join(texts.select(F.col("term").alias("text_key"), "df"), "text_key").withColumnRenamed("text_key", "term")
-    found = join_terms(keyed.select("page_id", "term"), materialize(scored, f"{folder}/texts"), ["page_id"])
+    found = join_terms(keyed.select("page_id", "term"), materialize(scored, f"{folder}/scored"), ["page_id"])
     empty = keyed.where("text = ''").select("page_id", F.lit(None).cast("double").alias("order_gain"))
     return found.select("page_id", "order_gain").unionByName(empty)
+
+
+def _gains_of(triples: DataFrame, gains: DataFrame) -> DataFrame:
+    """``(text_key, gain)`` of every triple of the texts.
+
+    The most frequent triples are known to every task, which is nearly always all of
+    them. Only the others travel.
+    """
+    if gains.count() <= COMMON_TRIPLES:
+        return triples.join(F.broadcast(gains), "term").select("text_key", "gain")
+    common = materialize(gains.orderBy(F.desc("df"), "term").limit(COMMON_TRIPLES), f"{run_dir(gains.sparkSession, 'order_gain')}/common")
+    rare = gains.join(F.broadcast(common.select("term")), "term", "left_anti")
+    others = join_terms(triples.join(F.broadcast(common.select("term")), "term", "left_anti"), rare, ["text_key"])
+    return triples.join(F.broadcast(common), "term").select("text_key", "gain").unionByName(others.select("text_key", "gain"))

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pagelens.operators import similar
+from pagelens.operators import extraction, similar
 from pagelens.operators import terms as TM
 from pagelens.operators.bayes import NaiveBayes, TermModel
 from pagelens.operators.extraction import order_gain
@@ -91,6 +91,17 @@ def test_letters_in_random_order_stand_out(spark):
     assert sorted(real)[10] > max(odd)
 
 
+def test_rare_letters_count_like_frequent_ones(spark, monkeypatch):
+    """The result is the same where only a few triples are known to every task."""
+    rng = random.Random(2)
+    rows = [(i, "".join(rng.choice("aaaabbbccdé ") for _ in range(30)).strip()) for i in range(80)]
+    pages = spark.createDataFrame(rows, "page_id bigint, text string")
+    found = {r.page_id: r.order_gain for r in order_gain(pages, "text").collect()}
+    monkeypatch.setattr(extraction, "COMMON_TRIPLES", 20)
+    assert {r.page_id: r.order_gain for r in order_gain(pages, "text").collect()} == pytest.approx(found)
+    assert len(found) == 80
+
+
 def test_large_tables_go_to_more_tasks(spark, monkeypatch):
     """Terms, counts and weights stay the same however many tasks share them."""
     pages = spark.createDataFrame([(i, tokens) for i, _, tokens in _pages(120)], "page_id bigint, tokens array<string>")
