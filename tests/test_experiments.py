@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
+from pagelens.operators import models as M
 from pagelens.plans import experiments
 from pagelens.sources.tables import CORRECTION_SCHEMA, FEED_SCHEMA
 
@@ -49,3 +50,16 @@ def test_stored_texts_keep_their_meaning(spark):
     pages = spark.createDataFrame([(1, '{"Não recorreu. fls. 12 do ACÓRDÃO n 5"}'), (2, None)], "page_id bigint, body string")
     staged = X.with_stages(pages, "body", "basic", "full").withColumn("again", X.full_text("basic"))
     assert staged.where(~F.col("full").eqNullSafe(F.col("again"))).isEmpty()
+
+
+def test_models_learn_the_same_from_stored_vectors(spark):
+    words = {0: "recurso negado", 1: "sentença juiz", 2: "despacho prazo"}
+    rows = [(i, i % 3, f"{words[i % 3]} página{i}") for i in range(60)]
+    pages = spark.createDataFrame(rows, "page_id bigint, category bigint, body_full string")
+    stored = M.with_term_vectors(pages).drop("body_full")
+    for model in ("naive_bayes", "random_forest"):
+        of_texts, of_vectors = (
+            {r.page_id: r.predicted for r in M.predict(M.fit(table, model), table).select("page_id", "predicted").collect()}
+            for table in (pages, stored)
+        )
+        assert of_texts == of_vectors and len(of_texts) == 60
