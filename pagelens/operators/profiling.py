@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
 from pagelens.operators.common import round_half_even
-from pagelens.session import shared_dir
+from pagelens.session import materialize, run_dir, shared_dir
 from pagelens.operators.features import explode_tokens
 
 BLANK = r"\A[\t-\r\x1c-\x1f\x85\p{Z}]*\z"
@@ -380,17 +380,22 @@ def stage_token_counts(stacked: DataFrame) -> DataFrame:
     return stacked.where(F.col("text").isNotNull()).withColumn("n_tokens", X.count_tokens("text"))
 
 
-def compare_stages(stacked: DataFrame) -> DataFrame:
+def compare_stages(stacked: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
     """Mean and median tokens and vocabulary per stage, with reductions
-    against the stage at position 0, rounded to 1 dp half to even."""
-    per_page = stage_token_counts(stacked)
-    means = per_page.groupBy("stage", "position").agg(F.avg("n_tokens").alias("mean_tokens"))
-    vc = per_page.groupBy("stage", "position", F.col("n_tokens").cast("double").alias("value")).agg(
-        F.count("*").alias("c")
-    )
-    medians = exact_quantiles(vc, ["stage", "position"], {"median_tokens": 0.5}).drop("n")
+    against the stage at position 0, rounded to 1 dp half to even.
+
+    Tokens are counted once and the counts written, because each figure is also
+    needed for the base of the reductions. ``vocab`` is the written result of
+    ``stage_vocabulary``, where there is one already.
+    """
+    folder = run_dir(stacked.sparkSession, "stages")
+    if vocab is None:
+        vocab = materialize(stage_vocabulary(stacked.where(F.col("text").isNotNull())), f"{folder}/vocabulary")
+    sizes = stage_token_counts(stacked).groupBy("stage", "position", F.col("n_tokens").cast("double").alias("value"))
+    sizes = materialize(sizes.agg(F.count("*").alias("c")), f"{folder}/sizes")
+    means = sizes.groupBy("stage", "position").agg((F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean_tokens"))
+    medians = exact_quantiles(sizes, ["stage", "position"], {"median_tokens": 0.5}).drop("n")
     counts = means.join(medians, ["stage", "position"])
-    vocab = stage_vocabulary(stacked.where(F.col("text").isNotNull()))
     joined = counts.join(vocab, ["stage", "position"], "full")
     base = joined.where(F.col("position") == 0).select(
         F.col("mean_tokens").alias("__bm"), F.col("vocabulary").alias("__bv")

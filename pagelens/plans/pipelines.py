@@ -202,7 +202,8 @@ def compare_cleaning_stages(spark: SparkSession, data_dir: str, out_dir: str | N
     """Compare raw, basic and full text and write the stage reports.
 
     The staged table is written once (full derived from basic); histograms,
-    vocabularies, top terms and the cleaning summary all read it.
+    vocabularies, top terms and the cleaning summary all read it. The vocabularies
+    are counted once for all reports.
     """
     from pagelens.plans.inputs import consolidated
 
@@ -216,10 +217,10 @@ def compare_cleaning_stages(spark: SparkSession, data_dir: str, out_dir: str | N
     counts = PR.stage_token_counts(stacked)
     long = counts.select("stage", "position", F.col("n_tokens").cast("double").alias("value"))
     save("token_histograms", PR.histogram(long, ["stage", "position"], 40, clip_quantile=0.99))
-    save("vocabulary", PR.stage_vocabulary(stacked.where(F.col("text").isNotNull())))
+    vocab = materialize(PR.stage_vocabulary(stacked.where(F.col("text").isNotNull())), os.path.join(out, "vocabulary"))
     tokens = cons.select("category", X.whitespace_tokens("body_completa").alias("tokens"))
     save("top_terms", TM.top_n(TM.term_counts(tokens, "tokens", doc_counts=False), 20))
     by_class = TM.term_counts(tokens.where(F.col("category").isNotNull()), "tokens", ["category"], doc_counts=False)
     save("top_terms_by_class", TM.top_n_by(by_class, ["category"], 10))
-    save("cleaning_summary", R.summarize_cleaning(cons))
-    return PR.compare_stages(stacked)
+    save("cleaning_summary", R.summarize_cleaning(cons, vocab))
+    return PR.compare_stages(stacked, vocab)

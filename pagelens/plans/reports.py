@@ -197,13 +197,18 @@ def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_cleaning(materialize(consolidated(spark, data_dir), f"{run_dir(spark, 'cleaning_summary')}/stages"))
 
 
-def summarize_cleaning(cons: DataFrame) -> DataFrame:
-    """The cleaning summary of a table with raw, basic and full text side by side."""
+def summarize_cleaning(cons: DataFrame, vocab: DataFrame | None = None) -> DataFrame:
+    """The cleaning summary of a table with raw, basic and full text side by side.
+
+    ``vocab`` is the written vocabulary of the three, in this order, where there is one.
+    """
     red = PR.token_reduction(cons, "body", {"basica": "body_basica", "completa": "body_completa"})
-    stacked = PR.stack_stages(cons, ["body", "body_basica", "body_completa"], (("raw", 0), ("basica", 1), ("completa", 2)))
-    vocab = PR.stage_vocabulary(stacked.where(F.col("text").isNotNull()))
-    before = vocab.where(F.col("stage") == "raw").select("vocabulary").scalar()
-    levels = vocab.where(F.col("stage") != "raw").select(F.col("stage").alias("level"), "vocabulary")
+    if vocab is None:
+        stacked = PR.stack_stages(cons, ["body", "body_basica", "body_completa"]).where(F.col("text").isNotNull())
+        vocab = materialize(PR.stage_vocabulary(stacked), f"{run_dir(cons.sparkSession, 'cleaning_summary')}/vocabulary")
+    before = vocab.where("position = 0").select("vocabulary").scalar()
+    level = F.when(F.col("position") == 1, "basica").otherwise("completa")
+    levels = vocab.where("position > 0").select(level.alias("level"), "vocabulary")
     return red.join(levels, "level", "left").select(
         "level",
         "n_pages",

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from pagelens.functions import text as X
 from pagelens.operators import models as M
+from pagelens.operators import profiling as PR
 from pagelens.plans import experiments
+from pagelens.plans.pipelines import compare_cleaning_stages
 from pagelens.sources.tables import CORRECTION_SCHEMA, FEED_SCHEMA
 
 
@@ -63,3 +65,13 @@ def test_models_learn_the_same_from_stored_vectors(spark):
             for table in (pages, stored)
         )
         assert of_texts == of_vectors and len(of_texts) == 60
+
+
+def test_stages_are_compared_with_one_count_of_words(spark, sf001, tmp_path, monkeypatch):
+    calls, count = [], PR.stage_vocabulary
+    monkeypatch.setattr(PR, "stage_vocabulary", lambda *args: calls.append(1) or count(*args))
+    table = {r.stage: r.vocabulary for r in compare_cleaning_stages(spark, sf001, str(tmp_path)).collect()}
+    assert len(calls) == 1
+    written = {r.stage: r.vocabulary for r in spark.read.parquet(str(tmp_path / "vocabulary")).collect()}
+    summary = {r.level: r.vocabulary for r in spark.read.parquet(str(tmp_path / "cleaning_summary")).collect()}
+    assert table == written and summary == {"basica": table["Limpeza Basica"], "completa": table["Limpeza Completa"]}
