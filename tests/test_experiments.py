@@ -1,6 +1,7 @@
 """Comparisons of classifiers, on tables made up for the test."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,11 @@ def test_stages_are_compared_with_one_count_of_words(spark, sf001, tmp_path, mon
     written = {r.stage: r.vocabulary for r in spark.read.parquet(str(tmp_path / "vocabulary")).collect()}
     summary = {r.level: r.vocabulary for r in spark.read.parquet(str(tmp_path / "cleaning_summary")).collect()}
     assert table == written and summary == {"basica": table["Limpeza Basica"], "completa": table["Limpeza Completa"]}
+
+
+def test_stripping_takes_no_longer_for_wide_gaps(spark):
+    gap = " " * 400_000
+    start = time.monotonic()
+    texts = spark.createDataFrame([(f"\u2003 a{gap}b\x1c\n",)], "text string")
+    assert texts.select(X.strip_ws("text")).first()[0] == f"a{gap}b"
+    assert time.monotonic() - start < 30
