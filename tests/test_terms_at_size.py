@@ -8,3 +8,10 @@ def test_large_tables_keep_their_number_of_tasks(spark):
     cores, rows = spark.sparkContext.defaultParallelism, spark.range(10)
     plan = lambda tasks: TM.dealt_out(rows, tasks, "id")._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan(cores + 1) and "REPARTITION_BY_NUM" not in plan(cores)
+
+
+def test_counted_terms_are_stored_for_the_bag_of_words(spark):
+    pages = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a", "b"]), (3, ["c"])], "page_id bigint, tokens array<string>")
+    found = TM.bag_of_words(pages, "tokens")
+    assert "tokens#" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, "a", 2, 2), (1, "b", 1, 2), (2, "a", 1, 2), (2, "b", 1, 2)}
