@@ -7,6 +7,8 @@ least squares. Neither the vocabulary nor the vectors pass through the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from pagelens.operators.common import rank_within
 from pagelens.operators.terms import term_counts
 from pagelens.session import materialize, run_dir
 
+# Associations that one block of the factorisation holds on average at most: about 100 MB.
+BLOCK_ASSOCIATIONS = 5_000_000
+
 
 def neighbour_counts(pages: DataFrame, tokens: str, window: int) -> DataFrame:
     """``(a, b, n)``: how often b stands within ``window`` tokens after a, nearer ones
@@ -58,9 +63,11 @@ def word_vectors(pages: DataFrame, tokens: str, size: int = 100, min_count: int
     words = materialize(words.select("term", F.col("number").cast("int")), f"{run_dir(spark, 'word_vectors')}/words")
     if words.isEmpty():
         return spark.createDataFrame([], "word string, vector array<float>")
-    near = associations(neighbour_counts(pages, tokens, window), words)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    near = materialize(associations(neighbour_counts(pages, tokens, window), words), f"{run_dir(spark, 'word_vectors')}/near")
+    # Each round sends every vector to every block, so there are no more blocks than keep all
+    # cores busy, unless they would outgrow the memory of a task.
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(near.count() / BLOCK_ASSOCIATIONS))
     als = ALS(rank=size, maxIter=rounds, regParam=0.05, userCol="a", itemCol="b", ratingCol="weight", seed=seed)
-    als = als.setNumUserBlocks(tasks).setNumItemBlocks(tasks)
-    factors = als.fit(near.repartition(tasks, "a").sortWithinPartitions("a", "b")).userFactors
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    factors = als.fit(near.repartition(blocks, "a").sortWithinPartitions("a", "b")).userFactors
     return factors.join(words, factors["id"] == words["number"]).select(F.col("term").alias("word"), F.col("features").alias("vector"))

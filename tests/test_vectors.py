@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from pagelens.operators import vectors as V
 from pagelens.operators.vectors import neighbour_counts, word_vectors
 from pagelens.plans import training
 
@@ -45,6 +46,21 @@ def test_words_used_alike_are_nearest(spark):
         assert near[one, two] > near[one, others].max()
 
 
+def test_vectors_travel_to_few_blocks(spark, monkeypatch):
+    """Shuffle partitions don't multiply what each round of the factorisation sends."""
+    used = []
+
+    class Noted(V.ALS):
+        def fit(self, ratings):
+            used.extend([self.getNumUserBlocks(), self.getNumItemBlocks()])
+            return super().fit(ratings)
+
+    monkeypatch.setattr(V, "ALS", Noted)
+    pages = spark.createDataFrame([(["um", "dois", "três", "dois"],)] * 6, "tokens array<string>")
+    assert {r.word for r in word_vectors(pages, "tokens", size=2, rounds=1).collect()} == {"um", "dois", "três"}
+    assert used == [spark.sparkContext.defaultParallelism] * 2 and used[0] < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_unknown_pages_get_a_type(spark, tmp_path):
     kinds = ["recurso extraordinário agravo tema", "sentença autor réu pedido"]
     rows = [(i, f"{kinds[i % 2]} número {'abcdefgh'[i % 8] * 3}", i % 2) for i in range(60)]
