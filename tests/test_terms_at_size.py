@@ -1,5 +1,7 @@
 """What keeps term jobs within bounds on large tables, on rows made up for the test."""
 
+import math
+
 from pagelens.operators import terms as TM
 
 
@@ -15,3 +17,20 @@ def test_counted_terms_are_stored_for_the_bag_of_words(spark):
     found = TM.bag_of_words(pages, "tokens")
     assert "tokens#" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in found.collect()} == {(1, "a", 2, 2), (1, "b", 1, 2), (2, "a", 1, 2), (2, "b", 1, 2)}
+
+
+def test_terms_on_too_few_pages_tell_nothing():
+    def ratio(a, b, size, other):
+        """Log-likelihood ratio of a term on ``a`` pages of a class and ``b`` others."""
+        total, part = size + other, lambda o, e: o * math.log(o / e) if o else 0.0
+        n = a + b
+        return 2 * sum(part(o, s * h / total) for o, s, h in (
+            (a, size, n), (b, other, n), (size - a, size, total - n), (other - b, other, total - n)))
+
+    for sizes in ([3, 40, 7], [1, 200], [30, 30], [2, 2], [12]):
+        least, total = TM._least_pages(sizes, 10.83), sum(sizes)
+        usual = [
+            a + b for s in sizes for a in range(s + 1) for b in range(total - s + 1)
+            if a * (total - s) > b * s and ratio(a, b, s, total - s) >= 10.83
+        ]
+        assert least == min(usual, default=1)
