@@ -116,16 +116,20 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     fed = fed.withColumn("month", F.trunc(F.to_date("received_at"), "month"))
     known = F.col("category").isin(list(FD.VALID_CORRECTION_CLASSES))
 
-    def terms(pages: DataFrame, *group: str) -> DataFrame:
+    folder = run_dir(spark, "feed_drift")
+
+    # The counts are read several times; the texts are cleaned for them once.
+    def terms(pages: DataFrame, name: str, *group: str) -> DataFrame:
         cleaned = X.with_full_clean(pages, "body", "full").select(*group, X.whitespace_tokens("full").alias("tokens"))
-        return term_counts(cleaned, "tokens", group, doc_counts=False).withColumnRenamed("freq", "n")
+        counts = term_counts(cleaned, "tokens", group, doc_counts=False).withColumnRenamed("freq", "n")
+        return materialize(counts, os.path.join(folder, name))
 
     classes = divergence(
         fed.where(known).groupBy("month", "category").agg(F.count("*").alias("n")),
         corpus.where(known).groupBy("category").agg(F.count("*").alias("n")),
         "month", "category",
     )
-    words = divergence(terms(fed, "month"), terms(corpus), "month", "term")
+    words = divergence(terms(fed, "deliveries", "month"), terms(corpus, "corpus"), "month", "term")
     months = fed.groupBy("month").agg(F.count("*").alias("n_deliveries"), F.count_if(known).alias("n_labelled"))
     return (
         months.join(classes.select("month", F.col("shift").alias("class_shift")), "month", "left")

@@ -1,8 +1,11 @@
 """What keeps term jobs within bounds on large tables, on rows made up for the test."""
 
+import datetime as dt
 import math
 
 from pagelens.operators import terms as TM
+from pagelens.plans import changes
+from pagelens.sources.tables import FEED_SCHEMA
 
 
 def test_large_tables_keep_their_number_of_tasks(spark):
@@ -34,3 +37,14 @@ def test_terms_on_too_few_pages_tell_nothing():
             if a * (total - s) > b * s and ratio(a, b, s, total - s) >= 10.83
         ]
         assert least == min(usual, default=1)
+
+
+def test_drift_reads_stored_counts(spark, tmp_path):
+    at = dt.datetime(2026, 1, 5)
+    pages = [(1, "recurso agravo", 0), (2, "sentença autor", 1)]
+    spark.createDataFrame(pages, "page_id bigint, body string, category bigint").write.parquet(f"{tmp_path}/court_pages.parquet")
+    spark.createDataFrame([(1, 7, "upsert", "recurso novo", 0, at, at, 0)], FEED_SCHEMA).write.parquet(f"{tmp_path}/page_feed.parquet")
+    found = changes.feed_drift(spark, str(tmp_path))
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
+    row = found.first()
+    assert (row.n_deliveries, row.n_labelled, row.unseen_share) == (1, 1, 0.5)
