@@ -7,6 +7,8 @@ body, category and ``at`` (null for 'corpus', which comes first).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def versions(log: DataFrame) -> DataFrame:
     )
 
 
-def as_of(history: DataFrame, when: Column) -> DataFrame:
-    """The corpus as it was at a time: (page_id, body, category)."""
+def as_of(history: DataFrame, when: Column, columns: Sequence[str] = ("page_id", "body", "category")) -> DataFrame:
+    """``columns`` of the corpus as it was at a time."""
     begun = F.col("valid_from").isNull() | (F.col("valid_from") <= when)
-    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > when))).select("page_id", "body", "category")
+    return history.where(begun & (F.col("valid_to").isNull() | (F.col("valid_to") > when))).select(*columns)
