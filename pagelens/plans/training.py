@@ -23,7 +23,7 @@ from pagelens.operators.similar import near_copy_groups
 from pagelens.operators.smote import smote_vectors
 from pagelens.operators.terms import join_terms
 from pagelens.operators.vectors import word_vectors
-from pagelens.plans.inputs import stored_training_rows, training_rows, valid_pages
+from pagelens.plans.inputs import prepared_pages, stored_training_rows, training_pages, training_rows, valid_pages
 from pagelens.session import materialize, run_dir
 from pagelens.sources import tables as S
 
@@ -335,8 +335,8 @@ def label_unknown_pages(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     pages = X.with_full_clean(S.labelled_pages(spark, data_dir), "body", "body_full", basic_out="basic")
     known = F.coalesce(F.col("category").isin(list(M.CLASSES)), F.lit(False))
     key, empty = D.text_key("basic").alias("term"), (F.col("basic") == "").alias("empty")
-    pages = pages.select("page_id", "category", known.alias("known"), key, empty, "body_full")
-    pages = materialize(pages, os.path.join(folder, "pages"))
+    pages = pages.select("page_id", "category", known.alias("known"), key, empty, "body", "body_full")
+    pages = materialize(prepared_pages(pages, full="body_full"), os.path.join(folder, "pages"))
     unknown = pages.where("NOT known")
 
     votes = pages.where("known AND NOT empty").groupBy("term", "category").agg(F.count("*").alias("n"))
@@ -348,7 +348,7 @@ def label_unknown_pages(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     copied = join_terms(unknown.select("page_id", "term"), materialize(asked, os.path.join(folder, "copies")), ["page_id"])
     copied = copied.select("page_id", "copied", "share")
 
-    fitted = M.fit(stored_training_rows(spark, data_dir, "label_unknown"), "logreg", seed)
+    fitted = M.fit(materialize(training_pages(pages), os.path.join(folder, "training")), "logreg", seed)
     scored = M.predict(fitted, unknown.join(copied, "page_id", "left_anti"))
     chance = F.get(vector_to_array("probability"), F.col("predicted").cast("int"))
 

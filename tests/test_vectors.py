@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 
+from pagelens.functions import text as X
 from pagelens.operators import vectors as V
 from pagelens.operators.vectors import neighbour_counts, word_vectors
 from pagelens.plans import training
@@ -61,15 +62,17 @@ def test_vectors_travel_to_few_blocks(spark, monkeypatch):
     assert used == [spark.sparkContext.defaultParallelism] * 2 and used[0] < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_unknown_pages_get_a_type(spark, tmp_path):
+def test_unknown_pages_get_a_type(spark, tmp_path, monkeypatch):
     kinds = ["recurso extraordinário agravo tema", "sentença autor réu pedido"]
     rows = [(i, f"{kinds[i % 2]} número {'abcdefgh'[i % 8] * 3}", i % 2) for i in range(60)]
     rows += [(100, "CÓPIA igual", 3), (101, "cópia  igual", 3), (102, "cópia igual ", 1), (103, "Cópia igual", -1), (104, "cópia igual", None)]
     rows += [(200, f"{kinds[0]} novo", -1), (201, f"{kinds[1]} novo", 77), (202, None, -1), (203, "", 5), (103, "Cópia igual", -1)]
     spark.createDataFrame(rows, "page_id bigint, body string, category bigint").write.parquet(f"{tmp_path}/court_pages.parquet")
+    cleanings, clean = [], X.with_full_clean
+    monkeypatch.setattr(X, "with_full_clean", lambda *args, **more: cleanings.append(1) or clean(*args, **more))
     found = {r.page_id: r for r in training.label_unknown_pages(spark, str(tmp_path)).collect()}
     assert set(found) == {103, 104, 200, 201, 202, 203}
     assert all((found[i].category, found[i].method, found[i].confidence) == (3, "copy", 2 / 3) for i in (103, 104))
     assert (found[200].category, found[201].category, found[201].old_category) == (0, 1, 77)
     assert all(r.method == "classifier" and 0 <= r.confidence <= 1 for i, r in found.items() if i > 104)
-    assert found[202].category == found[203].category
+    assert found[202].category == found[203].category and len(cleanings) == 1
